@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import activity as A
 from dockflow.operators import snapshots as S
+from dockflow.operators import stations as ST
 from dockflow.sources import read_table
 
 FEED = "station_feed"
@@ -117,3 +118,72 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_gaps(spark: SparkSession, data_dir: str, gap_seconds: float = 900) -> DataFrame:
     """Stretches without messages longer than ``gap_seconds`` per partition."""
     return S.poll_gaps(feed(spark, data_dir), gap_seconds)
+
+
+READING_KEYS = ["partition", "offset", "pos", "timestamp", "contract_name", "name"]
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a station's reported status."""
+    return ST.status_transitions(feed_readings(spark, data_dir, ["contract_name", "name", "status"]))
+
+
+def capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change in a station's number of docks."""
+    return ST.capacity_changes(feed_readings(spark, data_dir, ["contract_name", "name", "bike_stands"]))
+
+
+def large_bike_jumps(spark: SparkSession, data_dir: str, threshold: int = 8) -> DataFrame:
+    """Readings where available bikes moved by at least ``threshold``."""
+    return ST.large_bike_jumps(feed_readings(spark, data_dir, ["contract_name", "name", "available_bikes"]), threshold)
+
+
+def stale_stations(spark: SparkSession, data_dir: str, threshold_seconds: float = 600) -> DataFrame:
+    """Readings whose station time lags the message time, per station and day."""
+    return ST.stale_stations(feed_readings(spark, data_dir, ["contract_name", "name", "last_update"]), threshold_seconds)
+
+
+def station_lifespan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last appearance of each station name."""
+    return ST.station_lifespan(feed_readings(spark, data_dir, ["contract_name", "name", "number"]))
+
+
+def unresolved_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed stations the warehouse Stations table cannot resolve."""
+    return ST.unresolved_stations(feed_readings(spark, data_dir, ["contract_name", "name"]),
+                                  read_table(spark, data_dir, "wh_stations"))
+
+
+def approx_distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct stations reporting per contract and day."""
+    return ST.approx_distinct_stations(feed_readings(spark, data_dir, ["contract_name", "name"]))
+
+
+def availability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of available bikes per station and day."""
+    return ST.availability_quantiles(feed_readings(spark, data_dir, ["contract_name", "name", "available_bikes"]))
+
+
+def station_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean share of docks holding a bike per station and hour."""
+    return ST.station_occupancy(feed_readings(spark, data_dir, ["contract_name", "name", "available_bikes", "bike_stands"]))
+
+
+def empty_full_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds with no bikes or no free docks per station and day."""
+    return ST.empty_full_time(feed_readings(
+        spark, data_dir, ["contract_name", "name", "available_bikes", "available_bike_stands"]))
+
+
+def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract totals over the newest valid snapshot of each partition."""
+    snap = S.latest_snapshot(feed(spark, data_dir))
+    return ST.network_summary(S.readings(snap, ["contract_name", "bike_stands", "available_bike_stands",
+                                                "available_bikes", "status"]))
+
+
+def lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each map look-up answered with the station's latest reading at request time."""
+    r = feed_readings(spark, data_dir, ["contract_name", "name", "available_bikes", "available_bike_stands",
+                                        "lat", "lng"])
+    return ST.lookup_answers(read_table(spark, data_dir, "map_lookups"), r)
