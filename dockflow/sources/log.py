@@ -74,11 +74,27 @@ def kafka_scan_range(spark: SparkSession, servers: str, topic: str, start_ms: in
 
 
 def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The file log as an unbounded stream, from its earliest file."""
+    """The file log as an unbounded stream, from its earliest file.
+
+    ``path`` is the log folder, or a single Parquet file, which is then watched by name
+    in its folder.
+    """
     reader = spark.readStream.schema(ENVELOPE).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path).select(*ENVELOPE_COLUMNS)
+    folder, name = _split_if_file(spark, path)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    return reader.load(folder).select(*ENVELOPE_COLUMNS)
+
+
+def _split_if_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str, options: dict | None = None) -> DataFrame:
