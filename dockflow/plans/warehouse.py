@@ -344,3 +344,32 @@ def fact_backfill(spark: SparkSession, data_dir: str, first_day, last_day, root:
     facts = spark.read.parquet(wh.path("facts"))
     rng = (F.col("day") >= F.lit(d0.isoformat()).cast("date")) & (F.col("day") <= F.lit(d1.isoformat()).cast("date"))
     return _stored_fact_view(facts.where(rng).drop("day"))
+
+
+# -- learned views ------------------------------------------------------------------------
+
+def _station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    from dockflow.operators import models as M
+    from dockflow.plans.feed import hourly_activity
+    return M.station_hours(hourly_activity(spark, data_dir), read_table(spark, data_dir, "wh_facts"),
+                           read_table(spark, data_dir, "wh_stations"))
+
+
+def station_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Usage types of stations from their 24-hour flow profiles (feed and stored history)."""
+    from dockflow.operators import models as M
+    return M.usage_clusters(_station_hours(spark, data_dir).checkpoint(eager=True), k)
+
+
+def departures_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour bikes taken per station."""
+    from dockflow.operators import models as M
+    return M.departures_forecast(_station_hours(spark, data_dir).checkpoint(eager=True))
+
+
+def empty_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk that each station runs out of bikes within the next hour."""
+    from dockflow.operators import models as M
+    from dockflow.plans.feed import feed_readings
+    r = feed_readings(spark, data_dir, ["contract_name", "name", "available_bikes", "bike_stands"])
+    return M.empty_risk(r, _station_hours(spark, data_dir).checkpoint(eager=True))
