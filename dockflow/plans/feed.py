@@ -187,3 +187,15 @@ def lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     r = feed_readings(spark, data_dir, ["contract_name", "name", "available_bikes", "available_bike_stands",
                                         "lat", "lng"])
     return ST.lookup_answers(read_table(spark, data_dir, "map_lookups"), r)
+
+
+def log_publish(spark: SparkSession, data_dir: str, log_path: str) -> DataFrame:
+    """Publish the snapshot log's messages to a file log laid out by UTC day; returns the log."""
+    from dockflow.sources.log import publish_log
+    return publish_log(spark, read_table(spark, data_dir, FEED), log_path)
+
+
+def landed_snapshot_ingest(spark: SparkSession, landed_dir: str, log_path: str) -> DataFrame:
+    """Append the landed response files not yet in the log; returns the log."""
+    from dockflow.sources.log import ingest_landed
+    return ingest_landed(spark, landed_dir, log_path)
