@@ -43,6 +43,20 @@ def _flat_columns(schema: T.StructType) -> list[Column]:
     return cols
 
 
+def parse_elements(text: Column, schema: T.StructType) -> Column:
+    """The records of a JSON array body as ``array<struct>``; null when the body is not an array.
+
+    Most bodies are clean arrays of objects and are parsed in one pass.  A body that one
+    pass cannot take (an element that is not an object, say) is parsed in two steps,
+    first into the JSON text of each element and then each element into a record, so
+    that one malformed element spoils only its own row.  Both paths give the same rows.
+    """
+    direct = F.from_json(text, T.ArrayType(schema))
+    one_pass = F.ltrim(text).startswith("[") & direct.isNotNull()
+    split = F.transform(DF.json_array_split(text), lambda e: DF.json_record_parse(e, schema))
+    return F.when(one_pass, direct).otherwise(split)
+
+
 def readings(envelope: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """One reading per array element of each message, with the message's log position.
 
@@ -51,12 +65,9 @@ def readings(envelope: DataFrame, fields: Sequence[str] | None = None) -> DataFr
     element that is not an object gives a row of nulls.
     """
     schema = record_schema(fields)
-    elements = envelope.select(
+    parsed = envelope.select(
         "partition", "offset", "timestamp",
-        F.posexplode(DF.json_array_split(DF.payload_decode("value"))).alias("pos", "element"),
-    )
-    parsed = elements.select(
-        "partition", "offset", "pos", "timestamp", DF.json_record_parse("element", schema).alias("r")
+        F.posexplode(parse_elements(DF.payload_decode("value"), schema)).alias("pos", "r"),
     )
     out = parsed.select("partition", "offset", "pos", "timestamp", *_flat_columns(schema))
     cols = [c for c in READING_COLUMNS if c in out.columns]
@@ -121,28 +132,57 @@ def _has_bad_field(element: Column) -> Column:
     return F.coalesce(bad, F.lit(False))
 
 
-def quarantine(envelope: DataFrame) -> DataFrame:
-    """Faulty messages with the first reason that applies.
-
-    Reasons in order: ``not_array``, ``empty_array``, ``invalid_utf8``, ``bad_element``
-    (an element that is not an object) and ``bad_field`` (a string where a number or a
-    boolean is expected).  Missing fields, JSON nulls and unknown fields are no fault.
-    Every test is a per-row expression, so the work needs no shuffle.
-    """
-    text = DF.payload_decode("value")
+def _slow_reason(text: Column, value: Column) -> Column:
+    """Reason for a body that one array-of-objects pass cannot parse."""
     arr = DF.json_array_split(text)
 
     def is_object(e: Column) -> Column:
         return F.coalesce(F.ltrim(e).startswith("{"), F.lit(False))
 
-    reason = (
+    return (
         F.when(arr.isNull(), "not_array")
         .when(F.size(arr) == 0, "empty_array")
-        .when(~DF.is_valid_utf8("value"), "invalid_utf8")
+        .when(~DF.is_valid_utf8(value), "invalid_utf8")
         .when(F.exists(arr, lambda e: ~is_object(e)), "bad_element")
         .when(text.rlike(_STRING_IN_TYPED_FIELD)
               & F.exists(arr, lambda e: is_object(e) & _has_bad_field(e)), "bad_field")
     )
+
+
+def _typed_mismatch(typed: Column, text: Column) -> Column:
+    checks = [text[f].isNotNull() & typed[f].isNull() for f in _TYPED_FIELDS]
+    checks += [text["position"][c].isNotNull() & typed["position"][c].isNull() for c in ("lat", "lng")]
+    bad = checks[0]
+    for c in checks[1:]:
+        bad = bad | c
+    return F.coalesce(bad, F.lit(False))
+
+
+def quarantine(envelope: DataFrame) -> DataFrame:
+    """Faulty messages with the first reason that applies.
+
+    Reasons in order: ``not_array``, ``empty_array``, ``invalid_utf8``, ``bad_element``
+    (an element that is not an object) and ``bad_field`` (a string where a number or a
+    boolean is expected).  Missing fields, JSON nulls and unknown fields are no fault.
+    Every test is a per-row expression, so the work needs no shuffle.  Bodies that parse
+    in one pass as an array of objects (or nulls) are judged from that parse; the rest
+    are split into elements first.  The exact per-field test runs only on bodies where a
+    quoted value follows a typed field name.
+    """
+    text = DF.payload_decode("value")
+    value = F.col("value")
+    typed = F.from_json(text, T.ArrayType(_TYPED_SCHEMA))
+    one_pass = F.ltrim(text).startswith("[") & typed.isNotNull()
+    as_text = F.from_json(text, T.ArrayType(_TEXT_SCHEMA))
+    fast = (
+        F.when(F.size(typed) == 0, "empty_array")
+        .when(~DF.is_valid_utf8(value), "invalid_utf8")
+        .when(F.exists(typed, lambda e: e.isNull()), "bad_element")
+        .when(text.rlike(_STRING_IN_TYPED_FIELD)
+              & F.exists(F.arrays_zip(typed.alias("t"), as_text.alias("s")),
+                         lambda z: _typed_mismatch(z["t"], z["s"])), "bad_field")
+    )
+    reason = F.when(one_pass, fast).otherwise(_slow_reason(text, value))
     return (envelope.select("partition", "offset", "timestamp", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
