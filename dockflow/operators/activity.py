@@ -169,7 +169,7 @@ def country_daily_activity(activity: DataFrame, contracts: DataFrame) -> DataFra
     left to the planner, which broadcasts it when its measured size is small.
     """
     c = contracts.select(F.col("Cont_name").alias("__c"),
-                         F.upper(F.trim(F.col("Country_code"))).alias("country"))
+                         F.upper(F.regexp_replace(F.col("Country_code"), r"^\s+|\s+$", "")).alias("country"))
     joined = activity.join(c, activity["Cont_name"] == c["__c"], "left")
     return (joined.withColumn("day", DF.day_of_key("Date_ID"))
             .groupBy("country", "day")

@@ -227,7 +227,7 @@ def day_activity(spark: SparkSession, data_dir: str, run_date) -> DataFrame:
     return A.hourly_activity(S.readings(msgs, A.ACTIVITY_FIELDS))
 
 
-def station_key_join(activity: DataFrame, stations: DataFrame) -> DataFrame:
+def attach_station_ids(activity: DataFrame, stations: DataFrame) -> DataFrame:
     """Attach Station_ID by exact (contract, station name); unmatched rows keep a null ID.
 
     The Stations table grows with the number of networks, not with the data; the
@@ -239,6 +239,12 @@ def station_key_join(activity: DataFrame, stations: DataFrame) -> DataFrame:
     return activity.join(s, ["Cont_name", "Station_name"], "left")
 
 
+def station_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly activity of the whole log with the stored Station_ID attached (null when unmatched)."""
+    from dockflow.plans.feed import hourly_activity
+    return attach_station_ids(hourly_activity(spark, data_dir), read_table(spark, data_dir, "wh_stations"))
+
+
 def judge_facts(keyed: DataFrame, contracts: DataFrame) -> DataFrame:
     """Station-hours with ``rule``: the first failed fact rule, or null when storable."""
     known = contracts.select(F.col("cont_name").alias("__k")).distinct().withColumn("__known", F.lit(True))
@@ -261,7 +267,7 @@ def _stored_fact_view(df: DataFrame) -> DataFrame:
 def daily_fact_rejects(spark: SparkSession, data_dir: str, run_date) -> DataFrame:
     """Station-hours of the run day the fact load does not store, with the first failed rule."""
     act = day_activity(spark, data_dir, run_date)
-    keyed = station_key_join(act, read_table(spark, data_dir, "wh_stations"))
+    keyed = attach_station_ids(act, read_table(spark, data_dir, "wh_stations"))
     judged = judge_facts(keyed, read_table(spark, data_dir, "wh_contracts"))
     return judged.where(F.col("rule").isNotNull()).select(*FACT_COLUMNS, "Station_name", "rule")
 
@@ -299,7 +305,7 @@ def load_day(wh: Warehouse, spark: SparkSession, data_dir: str, run_date) -> Non
         dates = new_date_rows(act, wh.read("dates")).checkpoint(eager=True)
         if not dates.isEmpty():
             _store_dates(wh, dates)
-        keyed = station_key_join(act, wh.read("stations"))
+        keyed = attach_station_ids(act, wh.read("stations"))
         judged = judge_facts(keyed, wh.read("contracts")).checkpoint(eager=True)
         day_col = F.lit(day).cast("date")
         facts = judged.where(F.col("rule").isNull()).select(

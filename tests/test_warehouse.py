@@ -124,7 +124,7 @@ def test_daily_fact_load_rerun_and_rejects(spark, data_root, scratch):
     second = rows_of(W.daily_fact_load(spark, d, day, scratch))
     assert first == second and sum(first.values()) > 0
     rejects = W.daily_fact_rejects(spark, d, day)
-    keyed = W.station_key_join(W.day_activity(spark, d, day), spark.read.parquet(f"{d}/wh_stations.parquet"))
+    keyed = W.attach_station_ids(W.day_activity(spark, d, day), spark.read.parquet(f"{d}/wh_stations.parquet"))
     assert sum(first.values()) + rejects.count() == keyed.count()
     facts = spark.read.parquet(f"{scratch}/facts")
     assert facts.select("day").distinct().count() > 1
