@@ -84,18 +84,37 @@ def valid_snapshots(envelope: DataFrame) -> DataFrame:
     return envelope.where(body_array_length("value") > 0)
 
 
+def latest_positions(envelope: DataFrame) -> DataFrame:
+    """(partition, timestamp, offset) of the newest valid message of each log partition.
+
+    One aggregate over small columns with a map-side partial step, so a log partition of
+    any size needs no single-task sort and no message body crosses the shuffle.
+    """
+    best = valid_snapshots(envelope).groupBy("partition").agg(
+        F.max(F.struct("timestamp", "offset")).alias("m"))
+    return best.select("partition", F.col("m.timestamp").alias("timestamp"), F.col("m.offset").alias("offset"))
+
+
+# A log has a fixed, configured number of partitions; up to this many winners are broadcast.
+MAX_BROADCAST_PARTITIONS = 100_000
+
+
 def latest_snapshot(envelope: DataFrame) -> DataFrame:
     """The newest valid message of each log partition by (timestamp, offset).
 
     A late message counts by its own timestamp; among repeated copies the highest offset
-    wins.  One aggregate with a map-side partial step: each task keeps one candidate per
-    partition, so a log partition of any size needs no single-task sort.
+    wins.  The winners' positions are found first; the bodies are then fetched with a
+    time filter at the oldest winner, which the Parquet reader uses to skip older row
+    groups, and a join on the (at most one per log partition) winning positions.
     """
-    best = valid_snapshots(envelope).groupBy("partition").agg(
-        F.max_by(F.struct("value", "timestamp", "offset"), F.struct("timestamp", "offset")).alias("m")
-    )
-    return best.select(F.col("m.value").alias("value"), F.col("m.timestamp").alias("timestamp"),
-                       "partition", F.col("m.offset").alias("offset"))
+    winners = latest_positions(envelope).checkpoint(eager=True)
+    span = winners.agg(F.min(F.unix_micros("timestamp")).alias("lo"), F.count(F.lit(1)).alias("n")).first()
+    if span["n"] == 0:
+        return envelope.limit(0).select("value", "timestamp", "partition", "offset")
+    keys = F.broadcast(winners) if span["n"] <= MAX_BROADCAST_PARTITIONS else winners
+    recent = envelope.where(F.col("timestamp") >= F.timestamp_micros(F.lit(span["lo"])))
+    return recent.join(keys, ["partition", "timestamp", "offset"], "left_semi").select(
+        "value", "timestamp", "partition", "offset")
 
 
 def scan_range(envelope: DataFrame, start, end) -> DataFrame:
