@@ -124,12 +124,25 @@ def check_width(named_columns: list[tuple[str, DataFrame, str, int]]) -> DataFra
 
 
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violation count of every declared rule over the stored tables, zero counts included."""
-    rows = []
+    """Violation count of every declared rule over the stored tables, zero counts included.
+
+    Row-level rules (not null, positive key, widths) are counted in one aggregate per
+    table, so each table is scanned once for them; unique keys and foreign keys need
+    their own grouping.
+    """
+    per_row: dict[str, list[tuple[str, str, object]]] = {}
     for t, c in NOT_NULL:
-        rows.append(tables[t].agg(F.count(F.when(F.col(c).isNull(), 1)).alias("v"))
-                    .select(F.lit("not_null").alias("rule"), F.lit(t).alias("table_name"),
-                            F.lit(c).alias("column_name"), F.col("v").cast("bigint").alias("violations")))
+        per_row.setdefault(t, []).append(("not_null", c, F.col(c).isNull()))
+    per_row.setdefault("wh_dates", []).append(("positive", "date_id", F.col("date_id") <= 0))
+    for t, c, width in STORED_WIDTHS:
+        per_row.setdefault(t, []).append(("width", c, DF.too_wide(F.col(c), width)))
+    rows = []
+    for t, checks in per_row.items():
+        counts = tables[t].agg(*[F.count(F.when(cond, 1)).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
+        stack = ", ".join(f"'{rule}', '{col}', c{i}" for i, (rule, col, _) in enumerate(checks))
+        rows.append(counts.selectExpr(f"stack({len(checks)}, {stack}) AS (rule, column_name, violations)")
+                    .select("rule", F.lit(t).alias("table_name"), "column_name",
+                            F.col("violations").cast("bigint").alias("violations")))
     for _, t, cols in UNIQUE:
         df = tables[t].where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
         g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
@@ -141,13 +154,6 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
         rows.append(o.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("v"))
                     .select(F.lit("foreign_key").alias("rule"), F.lit(child).alias("table_name"),
                             F.lit(ccol).alias("column_name"), F.col("v").cast("bigint").alias("violations")))
-    rows.append(tables["wh_dates"].agg(F.count(F.when(F.col("date_id") <= 0, 1)).alias("v"))
-                .select(F.lit("positive").alias("rule"), F.lit("wh_dates").alias("table_name"),
-                        F.lit("date_id").alias("column_name"), F.col("v").cast("bigint").alias("violations")))
-    for t, c, width in STORED_WIDTHS:
-        rows.append(tables[t].agg(F.count(F.when(DF.too_wide(F.col(c), width), 1)).alias("v"))
-                    .select(F.lit("width").alias("rule"), F.lit(t).alias("table_name"),
-                            F.lit(c).alias("column_name"), F.col("v").cast("bigint").alias("violations")))
     return _union(rows)
 
 

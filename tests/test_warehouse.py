@@ -54,6 +54,15 @@ def test_integrity_report_agrees_with_checks(spark, data_root):
         uniq[r.key_name] = uniq.get(r.key_name, 0) + r.copies - 1
     assert rep[("unique", "wh_stations", "cont_name,station_name")] == uniq.get("station_names", 0)
     assert rep[("unique", "wh_facts", "date_id,station_id,cont_name")] == uniq.get("facts", 0)
+    widths = [("wh_contracts", "cont_name", 25), ("wh_contracts", "commercial_name", 25),
+              ("wh_contracts", "country_code", 10), ("wh_stations", "cont_name", 25),
+              ("wh_stations", "station_name", 100), ("wh_stations", "station_address", 200),
+              ("wh_facts", "station_status", 25), ("wh_facts", "cont_name", 25)]
+    for t, c, w in widths:
+        n = sum(1 for r in brute.table(d, t) if r[c] is not None and len(r[c].rstrip(" ")) > w)
+        assert rep[("width", t, c)] == n
+    assert rep[("positive", "wh_dates", "date_id")] == sum(
+        1 for r in brute.table(d, "wh_dates") if r["date_id"] is not None and r["date_id"] <= 0)
 
 
 def test_cascade_update_follows_chains(spark):
