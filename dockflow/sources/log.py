@@ -142,6 +142,10 @@ def read_landed(spark: SparkSession, directory: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
              .load(directory).select("path", "content"))
+    empty = _empty_files(spark, directory)
+    if empty:
+        # File scans skip zero-length files; an empty response is still a message.
+        files = files.unionByName(spark.createDataFrame([(p, b"") for p in empty], "path string, content binary"))
     fname = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
     ok = fname.rlike(LANDED_NAME)
     return files.where(ok).select(
@@ -152,6 +156,20 @@ def read_landed(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
+def _empty_files(spark: SparkSession, directory: str) -> list[str]:
+    """Paths of the zero-length '*.json' files directly in ``directory``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(directory)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    it = fs.listFiles(hpath, False)
+    while it.hasNext():
+        st = it.next()
+        if st.getLen() == 0 and st.getPath().getName().endswith(".json"):
+            out.append(st.getPath().toString())
+    return out
+
+
 def ingest_landed(spark: SparkSession, directory: str, log_path: str) -> DataFrame:
     """Append the landed files not yet in the log; a rerun appends nothing."""
     return publish_log(spark, read_landed(spark, directory), log_path).select(*ENVELOPE_COLUMNS)

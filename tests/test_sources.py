@@ -34,3 +34,12 @@ def test_landed_files_round_trip(spark, small_dir, tmp_path):
     assert rows_of(first, ENVELOPE_COLUMNS) == want
     assert rows_of(second, ENVELOPE_COLUMNS) == want
     assert len(os.listdir(land)) == len(rows) + 2
+
+
+def test_empty_landed_file_is_a_message(spark, tmp_path):
+    land = tmp_path / "landed"
+    land.mkdir()
+    (land / landed_file_name(3, 7, 1772445600000000)).write_bytes(b"")
+    (land / landed_file_name(3, 8, 1772445630000000)).write_bytes(b"[]")
+    got = sorted((r.partition, r.offset, bytes(r.value)) for r in ingest_landed(spark, str(land), str(tmp_path / "log")).collect())
+    assert got == [(3, 7, b""), (3, 8, b"[]")]
