@@ -16,7 +16,8 @@ import sys
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,27 +89,29 @@ def hourly_activity_carry_over(readings: DataFrame) -> DataFrame:
     return aggregate_station_hours(availability_delta_carry_over(readings))
 
 
-def activity_measures(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """The hourly measures of one whole station-hour, as a pandas group function.
+def activity_measures(key: tuple, group: pa.Table) -> pa.Table:
+    """The hourly measures of one whole station-hour, as an Arrow group function.
 
-    ``pdf`` holds the readings of the group already in log order.
+    ``key`` holds (contract_name, name, hour); ``group`` the readings of the group already
+    in log order.
     """
-    bikes = pdf["available_bikes"].to_numpy(dtype="float64", na_value=np.nan)
+    bikes = group.column("available_bikes").to_numpy(zero_copy_only=False).astype("float64")
     delta = np.diff(bikes)
     out_b = int(-delta[delta < 0].sum())
     in_b = int(delta[delta > 0].sum())
-    status = pdf["status"].dropna().to_numpy(dtype=object)
+    status = group.column("status").drop_null()
+    mode = None
     if len(status):
-        values, counts = np.unique(status.astype(str), return_counts=True)
-        mode = str(values[np.argmax(counts)])
-    else:
-        mode = None
-    cap = pdf["bike_stands"].dropna()
-    capacity = int(cap.max()) if len(cap) else None
-    return pd.DataFrame({
-        "Cont_name": [key[0]], "Station_name": [key[1]], "Date_ID": [int(key[2])],
-        "OUT_Bikes": np.array([out_b], dtype="int32"), "IN_Bikes": np.array([in_b], dtype="int32"),
-        "Station_status": [mode], "Capacity": pd.array([capacity], dtype="Int32"),
+        counts = pc.value_counts(status)
+        values, freq = counts.field("values").to_pylist(), counts.field("counts").to_pylist()
+        top = max(freq)
+        mode = min(v for v, c in zip(values, freq) if c == top)
+    capacity = pc.max(group.column("bike_stands")).as_py()
+    return pa.table({
+        "Cont_name": pa.array([key[0]], pa.string()), "Station_name": pa.array([key[1]], pa.string()),
+        "Date_ID": pa.array([key[2]], pa.int64()), "OUT_Bikes": pa.array([out_b], pa.int32()),
+        "IN_Bikes": pa.array([in_b], pa.int32()), "Station_status": pa.array([mode], pa.string()),
+        "Capacity": pa.array([capacity], pa.int32()),
     })
 
 
@@ -124,23 +127,25 @@ def ship_by_value(fn: Callable) -> None:
 
 def grouped_station_hours(
     readings: DataFrame,
-    fn: Callable[[tuple, pd.DataFrame], pd.DataFrame] = activity_measures,
+    fn: Callable[[tuple, pa.Table], pa.Table] = activity_measures,
     schema=HOURLY_ACTIVITY,
 ) -> DataFrame:
-    """Hand each whole station-hour, sorted into log order, to a pandas function.
+    """Hand each whole station-hour, sorted into log order, to an Arrow group function.
 
-    An extension point for measures that column expressions cannot state.  Spark shuffles
-    by station-hour and streams each group to a Python worker over Arrow, so a group must
-    fit in a worker's memory; a station-hour is bounded by the polls of one hour.
+    An extension point for measures that column expressions cannot state: ``fn`` gets the
+    group key as plain Python values and the group's readings as a ``pyarrow.Table`` in
+    (timestamp, partition, offset, pos) order, and returns rows of ``schema``.  Spark
+    shuffles by station-hour and streams each group to a Python worker over Arrow, so a
+    group must fit in a worker's memory; a station-hour is bounded by the polls of one hour.
     """
     r = with_hour(readings).select(*STATION_KEYS, "hour", *LOG_ORDER, "available_bikes", "status", "bike_stands")
     ship_by_value(fn)
+    order = [(c, "ascending") for c in LOG_ORDER]
 
-    def run(key, pdf):
-        pdf = pdf.sort_values(LOG_ORDER, kind="mergesort")
-        return fn(key, pdf)
+    def run(key, table):
+        return fn(tuple(k.as_py() for k in key), table.sort_by(order))
 
-    return r.groupBy(*STATION_KEYS, "hour").applyInPandas(run, schema=schema)
+    return r.groupBy(*STATION_KEYS, "hour").applyInArrow(run, schema=schema)
 
 
 def station_daily_activity(activity: DataFrame) -> DataFrame:

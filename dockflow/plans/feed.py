@@ -71,7 +71,7 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_activity_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly activity computed by a pandas function over each whole station-hour."""
+    """Hourly activity computed by an Arrow group function over each whole station-hour."""
     return A.grouped_station_hours(feed_readings(spark, data_dir, A.ACTIVITY_FIELDS))
 
 
