@@ -2,12 +2,13 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow.operators import dimensions_sql as DQ
 from dockflow.operators import integrity_sql as Q
 from dockflow.plans import warehouse as W
 from tests import brute
 from tests.helpers import as_counter, rows_of
 
-TABLES = ["wh_contracts", "wh_stations", "wh_dates", "wh_facts", "contract_changes"]
+TABLES = ["wh_contracts", "wh_stations", "wh_dates", "wh_facts", "contract_changes", "contract_docs", "station_docs"]
 
 
 def sql_rows(data_dir, sql):
@@ -28,6 +29,11 @@ CASES = [
     (W.restrict_change, Q.BLOCKED_CHANGES_SQL),
     (W.cascade_delete, Q.STATIONS_AFTER_DELETES_SQL),
     (W.date_key_audit, Q.MISMATCHED_DATE_KEYS_SQL),
+    (W.contract_dimension, DQ.CONTRACT_DIMENSION_SQL),
+    (W.station_dimension, DQ.STATION_DIMENSION_SQL),
+    (W.new_station_ids, DQ.NEW_STATION_IDS_SQL),
+    (W.station_load_rejects, DQ.STATION_LOAD_REJECTS_SQL),
+    (W.check_width, DQ.WIDTH_VIOLATIONS_SQL),
 ]
 
 
