@@ -199,3 +199,8 @@ def landed_snapshot_ingest(spark: SparkSession, landed_dir: str, log_path: str)
     """Append the landed response files not yet in the log; returns the log."""
     from dockflow.sources.log import ingest_landed
     return ingest_landed(spark, landed_dir, log_path)
+
+
+def daily_network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per network and UTC day: bikes taken and returned, stations, share of station-time empty or full."""
+    return ST.daily_network_kpis(station_daily_activity(spark, data_dir), empty_full_time(spark, data_dir))

@@ -163,3 +163,13 @@ def test_lookup_answers(spark, odd):
                      best["available_bike_stands"], best["lat"], best["lng"]))
     assert rows_of(feed.lookup_answers(spark, d)) == as_counter(want)
     assert feed.lookup_answers(spark, d).where(F.col("matched")).count() > 0
+
+
+def test_daily_network_kpis_adds_up(spark, odd):
+    d, _ = odd
+    k = feed.daily_network_kpis(spark, d)
+    daily = feed.station_daily_activity(spark, d).where(F.col("Cont_name").isNotNull() & F.col("Station_name").isNotNull())
+    assert k.agg(F.sum("bikes_taken")).first()[0] == daily.agg(F.sum("OUT_Bikes")).first()[0]
+    assert k.where((F.col("empty_share") < 0) | (F.col("empty_share") > 1) | (F.col("full_share") > 1)).count() == 0
+    keys = {(r.contract_name, r.day) for r in k.collect()}
+    assert len(keys) == k.count()
