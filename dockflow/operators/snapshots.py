@@ -1,16 +1,17 @@
 """From log messages to station readings, and checks on the messages themselves.
 
-A message body is a whole API response: a JSON array with one record per station.  It is
-parsed in two steps, first into the JSON text of each element and then each element into
-a record, so that one malformed element spoils only its own row and an error object is
-rejected instead of becoming an all-null station.
+A message body is a whole API response: a JSON array with one record per station.  A
+body that is a clean array of objects is parsed in one pass; any other body is parsed in
+two steps, first into the JSON text of each element and then each element into a record,
+so that one malformed element spoils only its own row and an error object is rejected
+instead of becoming an all-null station.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
