@@ -115,3 +115,15 @@ def test_contract_hourly_counts(spark, data_root):
             a[2].add(r.Station_name)
         a[3] += r.Station_status == "CLOSED"
     assert got == as_counter((k[0], k[1], v[0], v[1], len(v[2]), v[3]) for k, v in acc.items())
+
+
+def test_top_k_limits_groups_before_the_shuffle(spark, small_dir):
+    plan = feed.top_busy_stations(spark, small_dir, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_run_day_bounds_reach_the_scan(spark, small_dir):
+    from dockflow.plans import warehouse as W
+    plan = W.day_activity(spark, small_dir, "2026-03-02")._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+    assert scan and all("GreaterThanOrEqual(timestamp" in s and "LessThan(timestamp" in s for s in scan)
