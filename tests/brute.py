@@ -86,8 +86,12 @@ def body_array(value):
 
 
 def readings(data_dir):
+    return readings_of(table(data_dir, "station_feed"))
+
+
+def readings_of(messages):
     out = []
-    for m in table(data_dir, "station_feed"):
+    for m in messages:
         arr = body_array(m["value"])
         if not arr:
             continue
