@@ -127,3 +127,18 @@ def test_run_day_bounds_reach_the_scan(spark, small_dir):
     plan = W.day_activity(spark, small_dir, "2026-03-02")._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
     assert scan and all("GreaterThanOrEqual(timestamp" in s and "LessThan(timestamp" in s for s in scan)
+
+
+def test_answers_do_not_depend_on_session_zone(spark, small_dir):
+    from dockflow.plans import warehouse as W
+    jobs = [feed.hourly_activity, feed.calendar_rows, feed.stale_stations, feed.empty_full_time,
+            feed.station_daily_activity, W.date_key_audit, W.hour_of_week_profile]
+    utc = [rows_of(j(spark, small_dir)) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = [rows_of(j(spark, small_dir)) for j in jobs]
+        day = rows_of(W.day_activity(spark, small_dir, "2026-03-02"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
+    assert day == rows_of(W.day_activity(spark, small_dir, "2026-03-02"))
