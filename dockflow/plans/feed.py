@@ -204,3 +204,8 @@ def landed_snapshot_ingest(spark: SparkSession, landed_dir: str, log_path: str)
 def daily_network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per network and UTC day: bikes taken and returned, stations, share of station-time empty or full."""
     return ST.daily_network_kpis(station_daily_activity(spark, data_dir), empty_full_time(spark, data_dir))
+
+
+def station_offline_spells(spark: SparkSession, data_dir: str, min_seconds: float = 1800) -> DataFrame:
+    """Stations whose station time stayed frozen for over ``min_seconds`` while the feed kept polling."""
+    return ST.offline_spells(feed_readings(spark, data_dir, ["contract_name", "name", "last_update"]), min_seconds)

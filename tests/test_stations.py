@@ -173,3 +173,18 @@ def test_daily_network_kpis_adds_up(spark, odd):
     assert k.where((F.col("empty_share") < 0) | (F.col("empty_share") > 1) | (F.col("full_share") > 1)).count() == 0
     keys = {(r.contract_name, r.day) for r in k.collect()}
     assert len(keys) == k.count()
+
+
+def test_offline_spells(spark, odd):
+    d, rows = odd
+    acc = {}
+    for r in brute.named(rows):
+        if r["last_update"] is None:
+            continue
+        a = acc.setdefault((r["contract_name"], r["name"], r["last_update"]), [r["timestamp"], r["timestamp"], 0])
+        a[0], a[1] = min(a[0], r["timestamp"]), max(a[1], r["timestamp"])
+        a[2] += 1
+    want = as_counter((*k, v[0], v[1], v[2], (v[1] - v[0]).total_seconds()) for k, v in acc.items()
+                      if (v[1] - v[0]).total_seconds() > 1800)
+    got = rows_of(feed.station_offline_spells(spark, d))
+    assert got == want and want
