@@ -185,7 +185,7 @@ def quarantine(envelope: DataFrame) -> DataFrame:
     (an element that is not an object) and ``bad_field`` (a string where a number or a
     boolean is expected).  Missing fields, JSON nulls and unknown fields are no fault.
     Every test is a per-row expression, so the work needs no shuffle.  Bodies that parse
-    in one pass as an array of objects (or nulls) are judged from that parse; the rest
+    in one pass as an array of objects (or nulls) are checked from that parse; the rest
     are split into elements first.  The exact per-field test runs only on bodies where a
     quoted value follows a typed field name.
     """

@@ -133,8 +133,8 @@ def new_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station candidates the static dimension load refuses, with the first failed rule."""
     after, _, _ = _contracts_after(spark, data_dir, read_table(spark, data_dir, "wh_contracts"))
-    judged = D.judge_stations(station_dimension(spark, data_dir), after)
-    return judged.where(F.col("rule").isNotNull()).select("Cont_name", "Station_name", "Station_address", "rule")
+    checked = D.apply_station_rules(station_dimension(spark, data_dir), after)
+    return checked.where(F.col("rule").isNotNull()).select("Cont_name", "Station_name", "Station_address", "rule")
 
 
 def contract_dimension_load(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -188,8 +188,8 @@ def station_dimension_upsert(spark: SparkSession, data_dir: str, root: str) -> D
     wh = open_warehouse(spark, data_dir, root)
     contracts_after = _load_contracts(wh, spark, data_dir)
     stored = wh.read("stations")
-    judged = D.judge_stations(station_dimension(spark, data_dir), contracts_after)
-    accepted = judged.where(F.col("rule").isNull()).drop("rule")
+    checked = D.apply_station_rules(station_dimension(spark, data_dir), contracts_after)
+    accepted = checked.where(F.col("rule").isNull()).drop("rule")
     merged = D.station_upsert(accepted, stored).checkpoint(eager=True)
     wh.write_version("stations", _station_stored_names(merged))
     return D.stored_as_dimension(wh.read("stations"))
@@ -245,7 +245,7 @@ def station_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_station_ids(hourly_activity(spark, data_dir), read_table(spark, data_dir, "wh_stations"))
 
 
-def judge_facts(keyed: DataFrame, contracts: DataFrame) -> DataFrame:
+def apply_fact_rules(keyed: DataFrame, contracts: DataFrame) -> DataFrame:
     """Station-hours with ``rule``: the first failed fact rule, or null when storable."""
     known = contracts.select(F.col("cont_name").alias("__k")).distinct().withColumn("__known", F.lit(True))
     j = keyed.join(known, keyed["Cont_name"] == known["__k"], "left").drop("__k")
@@ -268,8 +268,8 @@ def daily_fact_rejects(spark: SparkSession, data_dir: str, run_date) -> DataFram
     """Station-hours of the run day the fact load does not store, with the first failed rule."""
     act = day_activity(spark, data_dir, run_date)
     keyed = attach_station_ids(act, read_table(spark, data_dir, "wh_stations"))
-    judged = judge_facts(keyed, read_table(spark, data_dir, "wh_contracts"))
-    return judged.where(F.col("rule").isNotNull()).select(*FACT_COLUMNS, "Station_name", "rule")
+    checked = apply_fact_rules(keyed, read_table(spark, data_dir, "wh_contracts"))
+    return checked.where(F.col("rule").isNotNull()).select(*FACT_COLUMNS, "Station_name", "rule")
 
 
 def new_date_rows(activity: DataFrame, stored_dates: DataFrame) -> DataFrame:
@@ -306,15 +306,15 @@ def load_day(wh: Warehouse, spark: SparkSession, data_dir: str, run_date) -> Non
         if not dates.isEmpty():
             _store_dates(wh, dates)
         keyed = attach_station_ids(act, wh.read("stations"))
-        judged = judge_facts(keyed, wh.read("contracts")).checkpoint(eager=True)
+        checked = apply_fact_rules(keyed, wh.read("contracts")).checkpoint(eager=True)
         day_col = F.lit(day).cast("date")
-        facts = judged.where(F.col("rule").isNull()).select(
+        facts = checked.where(F.col("rule").isNull()).select(
             F.col("OUT_Bikes").alias("out_bikes"), F.col("IN_Bikes").alias("in_bikes"),
             F.col("Station_status").alias("station_status"), F.col("Capacity").alias("capacity"),
             F.col("Date_ID").alias("date_id"), F.col("Station_ID").alias("station_id"),
             F.col("Cont_name").alias("cont_name"))
         wh.replace_days("facts", facts, day_col)
-        wh.replace_days("fact_rejects", judged.where(F.col("rule").isNotNull()), day_col)
+        wh.replace_days("fact_rejects", checked.where(F.col("rule").isNotNull()), day_col)
     finally:
         act.unpersist()
 
