@@ -10,6 +10,7 @@ from dockflow.operators import activity as A
 from dockflow.operators import snapshots as S
 from dockflow.operators import stations as ST
 from dockflow.sources import read_table
+from dockflow.sources.log import ingest_landed, publish_log
 
 FEED = "station_feed"
 
@@ -191,13 +192,11 @@ def lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_publish(spark: SparkSession, data_dir: str, log_path: str) -> DataFrame:
     """Publish the snapshot log's messages to a file log laid out by UTC day; returns the log."""
-    from dockflow.sources.log import publish_log
     return publish_log(spark, read_table(spark, data_dir, FEED), log_path)
 
 
 def landed_snapshot_ingest(spark: SparkSession, landed_dir: str, log_path: str) -> DataFrame:
     """Append the landed response files not yet in the log; returns the log."""
-    from dockflow.sources.log import ingest_landed
     return ingest_landed(spark, landed_dir, log_path)
 
 

@@ -20,7 +20,8 @@ from dockflow.operators import activity as A
 from dockflow.operators import dimensions as D
 from dockflow.operators import integrity as I
 from dockflow.operators import snapshots as S
-from dockflow.plans.feed import feed
+from dockflow.operators import models as M
+from dockflow.plans.feed import feed, feed_readings, hourly_activity
 from dockflow.schemas import FACT_WIDTHS
 from dockflow.sources import read_table
 from dockflow.sources.warehouse import Warehouse
@@ -207,7 +208,6 @@ def station_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows per country and UTC day."""
-    from dockflow.plans.feed import hourly_activity
     return A.country_daily_activity(hourly_activity(spark, data_dir), contract_dimension(spark, data_dir))
 
 
@@ -241,7 +241,6 @@ def attach_station_ids(activity: DataFrame, stations: DataFrame) -> DataFrame:
 
 def station_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly activity of the whole log with the stored Station_ID attached (null when unmatched)."""
-    from dockflow.plans.feed import hourly_activity
     return attach_station_ids(hourly_activity(spark, data_dir), read_table(spark, data_dir, "wh_stations"))
 
 
@@ -355,27 +354,21 @@ def fact_backfill(spark: SparkSession, data_dir: str, first_day, last_day, root:
 # -- learned views ------------------------------------------------------------------------
 
 def _station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    from dockflow.operators import models as M
-    from dockflow.plans.feed import hourly_activity
     return M.station_hours(hourly_activity(spark, data_dir), read_table(spark, data_dir, "wh_facts"),
                            read_table(spark, data_dir, "wh_stations"))
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Usage types of stations from their 24-hour flow profiles (feed and stored history)."""
-    from dockflow.operators import models as M
     return M.usage_clusters(_station_hours(spark, data_dir).checkpoint(eager=True), k)
 
 
 def departures_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour bikes taken per station."""
-    from dockflow.operators import models as M
     return M.departures_forecast(_station_hours(spark, data_dir).checkpoint(eager=True))
 
 
 def empty_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk that each station runs out of bikes within the next hour."""
-    from dockflow.operators import models as M
-    from dockflow.plans.feed import feed_readings
     r = feed_readings(spark, data_dir, ["contract_name", "name", "available_bikes", "bike_stands"])
     return M.empty_risk(r, _station_hours(spark, data_dir).checkpoint(eager=True))
