@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from dockflow import functions as DF
 from dockflow.operators.series import with_neighbour
 from dockflow.operators.snapshots import LOG_ORDER
+from dockflow.operators.snapshots import readings as parse_readings
 from dockflow.schemas import HOURLY_ACTIVITY
 
 STATION_KEYS = ["contract_name", "name"]
@@ -36,14 +37,57 @@ def with_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumn("hour", DF.hour_key("timestamp"))
 
 
-def availability_delta(readings: DataFrame) -> DataFrame:
+def availability_delta(readings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Each reading with ``delta`` = available bikes minus the previous reading's, same station-hour.
 
     Null for the first reading of a station-hour and whenever either value is null.
+
+    ``hot`` optionally lists station-hours (contract_name, name, hour) too large for one
+    window task, as :func:`hot_station_hours` finds them.  Those are split by message: each
+    message's records of the group form a bucket, and the bucket edges take the previous
+    value from the group's preceding message, so no task holds a whole hot group.
     """
     r = with_hour(readings)
     w = Window.partitionBy(*STATION_KEYS, "hour").orderBy(*LOG_ORDER)
-    return r.withColumn("delta", F.col("available_bikes") - F.lag("available_bikes").over(w))
+    if hot is None:
+        return r.withColumn("delta", F.col("available_bikes") - F.lag("available_bikes").over(w))
+    keys = [*STATION_KEYS, "hour"]
+    cond = None
+    for k in keys:
+        term = r[k].eqNullSafe(hot[k])
+        cond = term if cond is None else cond & term
+    cold = r.join(hot, cond, "left_anti")
+    big = r.join(hot, cond, "left_semi").withColumn("__msg", F.struct("timestamp", "partition", "offset"))
+    cold = cold.withColumn("delta", F.col("available_bikes") - F.lag("available_bikes").over(w))
+    split = with_neighbour(big, keys, "__msg", ["pos"], ["available_bikes"], prefix="__prev_")
+    split = split.withColumn("delta", F.col("available_bikes") - F.col("__prev_available_bikes")).drop(
+        "__msg", "__prev_available_bikes")
+    return cold.unionByName(split)
+
+
+# Hot station-hours kept as a broadcast list; beyond this many the list is joined normally.
+MAX_BROADCAST_HOT = 100_000
+
+
+def hot_station_hours(envelope: DataFrame, fraction: float = 0.01, threshold: int = 2_000_000,
+                      seed: int = 17) -> DataFrame | None:
+    """Station-hours estimated to hold more than ``threshold`` readings, or None.
+
+    Parses a ``fraction`` sample of the messages (the sample only steers the plan; every
+    reading is still processed) and scales the per-group counts up.  The result has at most
+    one row per ``threshold * fraction`` sampled readings; up to ``MAX_BROADCAST_HOT`` rows
+    are collected and broadcast, a longer list is checkpointed and joined normally.
+    """
+    sample = parse_readings(envelope.sample(fraction=fraction, seed=seed), ["contract_name", "name"])
+    counts = with_hour(sample).groupBy(*STATION_KEYS, "hour").agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") / F.lit(fraction) > F.lit(threshold)).select(*STATION_KEYS, "hour")
+    found = hot.limit(MAX_BROADCAST_HOT + 1).collect()
+    if not found:
+        return None
+    if len(found) > MAX_BROADCAST_HOT:
+        return hot.checkpoint(eager=True)
+    spark = envelope.sparkSession
+    return F.broadcast(spark.createDataFrame(found, hot.schema))
 
 
 def availability_delta_carry_over(readings: DataFrame) -> DataFrame:
@@ -79,9 +123,12 @@ def aggregate_station_hours(deltas: DataFrame) -> DataFrame:
     )
 
 
-def hourly_activity(readings: DataFrame) -> DataFrame:
-    """Station-hour activity (Cont_name, Station_name, Date_ID, OUT_Bikes, IN_Bikes, Station_status, Capacity)."""
-    return aggregate_station_hours(availability_delta(readings))
+def hourly_activity(readings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Station-hour activity (Cont_name, Station_name, Date_ID, OUT_Bikes, IN_Bikes, Station_status, Capacity).
+
+    ``hot`` lists oversized station-hours to split by message (see :func:`availability_delta`).
+    """
+    return aggregate_station_hours(availability_delta(readings, hot))
 
 
 def hourly_activity_carry_over(readings: DataFrame) -> DataFrame:

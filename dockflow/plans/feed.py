@@ -61,14 +61,16 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its change in available bikes within its station-hour."""
-    r = feed_readings(spark, data_dir, ["contract_name", "name", "available_bikes"])
-    return A.availability_delta(r).select(
+    env = feed(spark, data_dir)
+    r = S.readings(env, ["contract_name", "name", "available_bikes"])
+    return A.availability_delta(r, A.hot_station_hours(env)).select(
         "partition", "offset", "pos", "contract_name", "name", "hour", "available_bikes", "delta")
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes taken and returned, usual status and capacity per station and hour."""
-    return A.hourly_activity(feed_readings(spark, data_dir, A.ACTIVITY_FIELDS))
+    env = feed(spark, data_dir)
+    return A.hourly_activity(S.readings(env, A.ACTIVITY_FIELDS), A.hot_station_hours(env))
 
 
 def hourly_activity_grouped(spark: SparkSession, data_dir: str) -> DataFrame:

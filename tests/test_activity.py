@@ -142,3 +142,15 @@ def test_answers_do_not_depend_on_session_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
     assert day == rows_of(W.day_activity(spark, small_dir, "2026-03-02"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hot_station_hours_split_by_message_give_same_answer(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    env = feed.feed(spark, d)
+    hot = A.hot_station_hours(env, fraction=1.0, threshold=3)
+    assert hot is not None
+    r = feed.feed_readings(spark, d, A.ACTIVITY_FIELDS)
+    assert rows_of(A.hourly_activity(r, hot), COLS) == expected(brute.readings(d))
+    plain = rows_of(A.availability_delta(r), ["partition", "offset", "pos", "delta"])
+    assert rows_of(A.availability_delta(r, hot), ["partition", "offset", "pos", "delta"]) == plain
