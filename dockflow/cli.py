@@ -22,7 +22,7 @@ from dockflow.sources.log import stream_log
 from dockflow.streaming import jobs
 
 JOB_MODULES = (feed, warehouse)
-HELPERS = {"feed", "feed_readings", "spread"}
+HELPERS = {"feed", "feed_readings", "spread", "readings_and_hot"}
 
 
 def _jobs() -> dict:

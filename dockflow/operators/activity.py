@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow import functions as DF
-from dockflow.operators.series import with_neighbour
+from dockflow.operators.series import hour_buckets, with_neighbour
 from dockflow.operators.snapshots import LOG_ORDER
 from dockflow.operators.snapshots import readings as parse_readings
 from dockflow.schemas import HOURLY_ACTIVITY
@@ -90,16 +90,18 @@ def hot_station_hours(envelope: DataFrame, fraction: float = 0.01, threshold: in
     return F.broadcast(spark.createDataFrame(found, hot.schema))
 
 
-def availability_delta_carry_over(readings: DataFrame) -> DataFrame:
+def availability_delta_carry_over(readings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """As :func:`availability_delta`, but the previous reading is sought across hour edges.
 
     The first reading of an hour takes its delta from the last reading of the station
-    before it, in whichever earlier hour that lies.
+    before it, in whichever earlier hour that lies.  ``hot`` station-hours are bucketed
+    by message (see :func:`~dockflow.operators.series.hour_buckets`).
     """
-    r = with_hour(readings)
-    nb = with_neighbour(r, STATION_KEYS, "hour", ["timestamp", "partition", "offset", "pos"],
+    r = hour_buckets(with_hour(readings), STATION_KEYS, hot)
+    nb = with_neighbour(r, STATION_KEYS, "__bucket", ["timestamp", "partition", "offset", "pos"],
                         ["available_bikes"], prefix="prev_")
-    return nb.withColumn("delta", F.col("available_bikes") - F.col("prev_available_bikes")).drop("prev_available_bikes")
+    return (nb.withColumn("delta", F.col("available_bikes") - F.col("prev_available_bikes"))
+            .drop("prev_available_bikes", "__bucket"))
 
 
 def aggregate_station_hours(deltas: DataFrame) -> DataFrame:
@@ -131,9 +133,9 @@ def hourly_activity(readings: DataFrame, hot: DataFrame | None = None) -> DataFr
     return aggregate_station_hours(availability_delta(readings, hot))
 
 
-def hourly_activity_carry_over(readings: DataFrame) -> DataFrame:
+def hourly_activity_carry_over(readings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Station-hour activity that also counts the change across each hour edge."""
-    return aggregate_station_hours(availability_delta_carry_over(readings))
+    return aggregate_station_hours(availability_delta_carry_over(readings, hot))
 
 
 def activity_measures(key: tuple, group: pa.Table) -> pa.Table:

@@ -39,6 +39,12 @@ def feed_readings(spark: SparkSession, data_dir: str, fields: Sequence[str] | No
     return S.readings(feed(spark, data_dir), fields)
 
 
+def readings_and_hot(spark: SparkSession, data_dir: str, fields: Sequence[str]):
+    """Readings parsed with ``fields``, and the oversized station-hours found from a sample."""
+    env = feed(spark, data_dir)
+    return S.readings(env, fields), A.hot_station_hours(env)
+
+
 def station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per array element of every message, all twelve record fields."""
     return feed_readings(spark, data_dir)
@@ -80,7 +86,7 @@ def hourly_activity_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_activity_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly activity that also counts the change across each hour edge."""
-    return A.hourly_activity_carry_over(feed_readings(spark, data_dir, A.ACTIVITY_FIELDS))
+    return A.hourly_activity_carry_over(*readings_and_hot(spark, data_dir, A.ACTIVITY_FIELDS))
 
 
 def calendar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,17 +134,18 @@ READING_KEYS = ["partition", "offset", "pos", "timestamp", "contract_name", "nam
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a station's reported status."""
-    return ST.status_transitions(feed_readings(spark, data_dir, ["contract_name", "name", "status"]))
+    return ST.status_transitions(*readings_and_hot(spark, data_dir, ["contract_name", "name", "status"]))
 
 
 def capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in a station's number of docks."""
-    return ST.capacity_changes(feed_readings(spark, data_dir, ["contract_name", "name", "bike_stands"]))
+    return ST.capacity_changes(*readings_and_hot(spark, data_dir, ["contract_name", "name", "bike_stands"]))
 
 
 def large_bike_jumps(spark: SparkSession, data_dir: str, threshold: int = 8) -> DataFrame:
     """Readings where available bikes moved by at least ``threshold``."""
-    return ST.large_bike_jumps(feed_readings(spark, data_dir, ["contract_name", "name", "available_bikes"]), threshold)
+    r, hot = readings_and_hot(spark, data_dir, ["contract_name", "name", "available_bikes"])
+    return ST.large_bike_jumps(r, threshold, hot)
 
 
 def stale_stations(spark: SparkSession, data_dir: str, threshold_seconds: float = 600) -> DataFrame:
@@ -174,7 +181,7 @@ def station_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_full_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds with no bikes or no free docks per station and day."""
-    return ST.empty_full_time(feed_readings(
+    return ST.empty_full_time(*readings_and_hot(
         spark, data_dir, ["contract_name", "name", "available_bikes", "available_bike_stands"]))
 
 

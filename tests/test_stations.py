@@ -188,3 +188,17 @@ def test_offline_spells(spark, odd):
                       if (v[1] - v[0]).total_seconds() > 1800)
     got = rows_of(feed.station_offline_spells(spark, d))
     assert got == want and want
+
+
+def test_hot_station_hours_do_not_change_series_answers(spark, odd):
+    from dockflow.operators import activity as A
+    from dockflow.operators import stations as ST
+    d, _ = odd
+    hot = A.hot_station_hours(feed.feed(spark, d), fraction=1.0, threshold=3)
+    assert hot is not None
+    r = feed.feed_readings(spark, d)
+    for fn in (ST.status_transitions, ST.capacity_changes, ST.empty_full_time):
+        assert rows_of(fn(r, hot=hot)) == rows_of(fn(r))
+    assert rows_of(ST.large_bike_jumps(r, 8, hot)) == rows_of(ST.large_bike_jumps(r, 8))
+    cols = ["Cont_name", "Station_name", "Date_ID", "OUT_Bikes", "IN_Bikes", "Station_status", "Capacity"]
+    assert rows_of(A.hourly_activity_carry_over(r, hot), cols) == rows_of(A.hourly_activity_carry_over(r), cols)
