@@ -40,9 +40,12 @@ def feed_readings(spark: SparkSession, data_dir: str, fields: Sequence[str] | No
 
 
 def readings_and_hot(spark: SparkSession, data_dir: str, fields: Sequence[str]):
-    """Readings parsed with ``fields``, and the oversized station-hours found from a sample."""
-    env = feed(spark, data_dir)
-    return S.readings(env, fields), A.hot_station_hours(env)
+    """Readings parsed with ``fields``, and the oversized station-hours found from a sample.
+
+    The sample is drawn from the stored log as it is split on disk, before any spreading
+    shuffle, so only the sampled messages are parsed.
+    """
+    return S.readings(feed(spark, data_dir), fields), A.hot_station_hours(read_table(spark, data_dir, FEED))
 
 
 def station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +70,14 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its change in available bikes within its station-hour."""
-    env = feed(spark, data_dir)
-    r = S.readings(env, ["contract_name", "name", "available_bikes"])
-    return A.availability_delta(r, A.hot_station_hours(env)).select(
+    r = S.readings(feed(spark, data_dir), ["contract_name", "name", "available_bikes"])
+    return A.availability_delta(r, A.hot_station_hours(read_table(spark, data_dir, FEED))).select(
         "partition", "offset", "pos", "contract_name", "name", "hour", "available_bikes", "delta")
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes taken and returned, usual status and capacity per station and hour."""
-    env = feed(spark, data_dir)
-    return A.hourly_activity(S.readings(env, A.ACTIVITY_FIELDS), A.hot_station_hours(env))
+    return A.hourly_activity(*readings_and_hot(spark, data_dir, A.ACTIVITY_FIELDS))
 
 
 def hourly_activity_grouped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,7 +224,8 @@ def day_activity(spark: SparkSession, data_dir: str, run_date) -> DataFrame:
     """Hourly activity over the run day's messages only (the bounds reach the scan)."""
     _, start, end = day_bounds(run_date)
     msgs = S.scan_range(feed(spark, data_dir), start, end)
-    return A.hourly_activity(S.readings(msgs, A.ACTIVITY_FIELDS), A.hot_station_hours(msgs))
+    hot = A.hot_station_hours(S.scan_range(read_table(spark, data_dir, "station_feed"), start, end))
+    return A.hourly_activity(S.readings(msgs, A.ACTIVITY_FIELDS), hot)
 
 
 def attach_station_ids(activity: DataFrame, stations: DataFrame) -> DataFrame:
