@@ -104,3 +104,66 @@ SELECT * FROM e
 WHERE expected_date_id IS NULL OR expected_date_id IS DISTINCT FROM date_id
    OR dayname IS DISTINCT FROM CAST(dayofweek(to_timestamp(expected_date_id)) + 1 AS INTEGER)
 """
+
+INTEGRITY_REPORT_SQL = """
+WITH nn AS (
+  SELECT 'not_null' AS rule, 'wh_contracts' AS table_name, 'cont_name' AS column_name,
+         COUNT(*) FILTER (WHERE cont_name IS NULL) AS violations FROM wh_contracts
+  UNION ALL SELECT 'not_null', 'wh_stations', 'station_id', COUNT(*) FILTER (WHERE station_id IS NULL) FROM wh_stations
+  UNION ALL SELECT 'not_null', 'wh_dates', 'date_id', COUNT(*) FILTER (WHERE date_id IS NULL) FROM wh_dates
+  UNION ALL SELECT 'not_null', 'wh_facts', 'date_id', COUNT(*) FILTER (WHERE date_id IS NULL) FROM wh_facts
+  UNION ALL SELECT 'not_null', 'wh_facts', 'station_id', COUNT(*) FILTER (WHERE station_id IS NULL) FROM wh_facts
+  UNION ALL SELECT 'not_null', 'wh_facts', 'cont_name', COUNT(*) FILTER (WHERE cont_name IS NULL) FROM wh_facts
+), uq AS (
+  SELECT 'unique' AS rule, 'wh_contracts' AS table_name, 'cont_name' AS column_name,
+         COALESCE(SUM(n - 1), 0) AS violations
+  FROM (SELECT COUNT(*) AS n FROM wh_contracts WHERE cont_name IS NOT NULL GROUP BY cont_name)
+  UNION ALL SELECT 'unique', 'wh_stations', 'station_id', COALESCE(SUM(n - 1), 0)
+  FROM (SELECT COUNT(*) AS n FROM wh_stations WHERE station_id IS NOT NULL GROUP BY station_id)
+  UNION ALL SELECT 'unique', 'wh_stations', 'cont_name,station_name', COALESCE(SUM(n - 1), 0)
+  FROM (SELECT COUNT(*) AS n FROM wh_stations WHERE cont_name IS NOT NULL AND station_name IS NOT NULL
+        GROUP BY cont_name, station_name)
+  UNION ALL SELECT 'unique', 'wh_dates', 'date_id', COALESCE(SUM(n - 1), 0)
+  FROM (SELECT COUNT(*) AS n FROM wh_dates WHERE date_id IS NOT NULL GROUP BY date_id)
+  UNION ALL SELECT 'unique', 'wh_facts', 'date_id,station_id,cont_name', COALESCE(SUM(n - 1), 0)
+  FROM (SELECT COUNT(*) AS n FROM wh_facts
+        WHERE date_id IS NOT NULL AND station_id IS NOT NULL AND cont_name IS NOT NULL
+        GROUP BY date_id, station_id, cont_name)
+), fk AS (
+  SELECT 'foreign_key' AS rule, 'wh_stations' AS table_name, 'cont_name' AS column_name,
+         COUNT(*) FILTER (WHERE cont_name IS NOT NULL
+                          AND cont_name NOT IN (SELECT cont_name FROM wh_contracts WHERE cont_name IS NOT NULL))
+         AS violations FROM wh_stations
+  UNION ALL SELECT 'foreign_key', 'wh_facts', 'date_id',
+         COUNT(*) FILTER (WHERE date_id IS NOT NULL
+                          AND date_id NOT IN (SELECT date_id FROM wh_dates WHERE date_id IS NOT NULL)) FROM wh_facts
+  UNION ALL SELECT 'foreign_key', 'wh_facts', 'station_id',
+         COUNT(*) FILTER (WHERE station_id IS NOT NULL
+                          AND station_id NOT IN (SELECT station_id FROM wh_stations WHERE station_id IS NOT NULL))
+         FROM wh_facts
+  UNION ALL SELECT 'foreign_key', 'wh_facts', 'cont_name',
+         COUNT(*) FILTER (WHERE cont_name IS NOT NULL
+                          AND cont_name NOT IN (SELECT cont_name FROM wh_contracts WHERE cont_name IS NOT NULL))
+         FROM wh_facts
+), other AS (
+  SELECT 'positive' AS rule, 'wh_dates' AS table_name, 'date_id' AS column_name,
+         COUNT(*) FILTER (WHERE date_id <= 0) AS violations FROM wh_dates
+  UNION ALL SELECT 'width', 'wh_contracts', 'cont_name', COUNT(*) FILTER (WHERE length(rtrim(cont_name, ' ')) > 25) FROM wh_contracts
+  UNION ALL SELECT 'width', 'wh_contracts', 'commercial_name',
+         COUNT(*) FILTER (WHERE length(rtrim(commercial_name, ' ')) > 25) FROM wh_contracts
+  UNION ALL SELECT 'width', 'wh_contracts', 'country_code',
+         COUNT(*) FILTER (WHERE length(rtrim(country_code, ' ')) > 10) FROM wh_contracts
+  UNION ALL SELECT 'width', 'wh_stations', 'cont_name', COUNT(*) FILTER (WHERE length(rtrim(cont_name, ' ')) > 25) FROM wh_stations
+  UNION ALL SELECT 'width', 'wh_stations', 'station_name',
+         COUNT(*) FILTER (WHERE length(rtrim(station_name, ' ')) > 100) FROM wh_stations
+  UNION ALL SELECT 'width', 'wh_stations', 'station_address',
+         COUNT(*) FILTER (WHERE length(rtrim(station_address, ' ')) > 200) FROM wh_stations
+  UNION ALL SELECT 'width', 'wh_facts', 'station_status',
+         COUNT(*) FILTER (WHERE length(rtrim(station_status, ' ')) > 25) FROM wh_facts
+  UNION ALL SELECT 'width', 'wh_facts', 'cont_name', COUNT(*) FILTER (WHERE length(rtrim(cont_name, ' ')) > 25) FROM wh_facts
+)
+SELECT rule, table_name, column_name, CAST(violations AS BIGINT) AS violations FROM nn
+UNION ALL SELECT rule, table_name, column_name, CAST(violations AS BIGINT) FROM uq
+UNION ALL SELECT rule, table_name, column_name, CAST(violations AS BIGINT) FROM fk
+UNION ALL SELECT rule, table_name, column_name, CAST(violations AS BIGINT) FROM other
+"""

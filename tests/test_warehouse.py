@@ -29,6 +29,7 @@ CASES = [
     (W.restrict_change, Q.BLOCKED_CHANGES_SQL),
     (W.cascade_delete, Q.STATIONS_AFTER_DELETES_SQL),
     (W.date_key_audit, Q.MISMATCHED_DATE_KEYS_SQL),
+    (W.warehouse_integrity_report, Q.INTEGRITY_REPORT_SQL),
     (W.contract_dimension, DQ.CONTRACT_DIMENSION_SQL),
     (W.station_dimension, DQ.STATION_DIMENSION_SQL),
     (W.new_station_ids, DQ.NEW_STATION_IDS_SQL),
