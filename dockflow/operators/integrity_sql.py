@@ -167,3 +167,31 @@ UNION ALL SELECT rule, table_name, column_name, CAST(violations AS BIGINT) FROM
 UNION ALL SELECT rule, table_name, column_name, CAST(violations AS BIGINT) FROM fk
 UNION ALL SELECT rule, table_name, column_name, CAST(violations AS BIGINT) FROM other
 """
+
+STATIONS_AFTER_RENAMES_SQL = """
+WITH RECURSIVE r AS (
+  SELECT change_id, requested_at, cont_name AS f, new_name AS t FROM contract_changes
+  WHERE action = 'rename' AND new_name IS NOT NULL AND cont_name IS NOT NULL
+), nxt AS (
+  SELECT a.change_id AS from_id,
+         (SELECT b.change_id FROM r b
+          WHERE b.f = a.t AND (b.requested_at > a.requested_at
+                               OR (b.requested_at = a.requested_at AND b.change_id > a.change_id))
+          ORDER BY b.requested_at, b.change_id LIMIT 1) AS to_id
+  FROM r a
+), first_step AS (
+  SELECT n.cont_name AS orig,
+         (SELECT change_id FROM r WHERE r.f = n.cont_name ORDER BY requested_at, change_id LIMIT 1) AS cid
+  FROM (SELECT DISTINCT cont_name FROM wh_stations WHERE cont_name IS NOT NULL) n
+), walk(orig, cid) AS (
+  SELECT orig, cid FROM first_step WHERE cid IS NOT NULL
+  UNION ALL
+  SELECT w.orig, x.to_id FROM walk w JOIN nxt x ON x.from_id = w.cid WHERE x.to_id IS NOT NULL
+), final_name AS (
+  SELECT w.orig, r.t AS final FROM walk w JOIN r ON r.change_id = w.cid JOIN nxt x ON x.from_id = w.cid
+  WHERE x.to_id IS NULL
+)
+SELECT s.station_id, COALESCE(f.final, s.cont_name) AS cont_name, s.station_name, s.station_address,
+       s.banking, s.bonus, s.latitude, s.longitude
+FROM wh_stations s LEFT JOIN final_name f ON s.cont_name = f.orig
+"""

@@ -29,6 +29,7 @@ CASES = [
     (W.restrict_change, Q.BLOCKED_CHANGES_SQL),
     (W.cascade_delete, Q.STATIONS_AFTER_DELETES_SQL),
     (W.date_key_audit, Q.MISMATCHED_DATE_KEYS_SQL),
+    (W.cascade_update, Q.STATIONS_AFTER_RENAMES_SQL),
     (W.warehouse_integrity_report, Q.INTEGRITY_REPORT_SQL),
     (W.contract_dimension, DQ.CONTRACT_DIMENSION_SQL),
     (W.station_dimension, DQ.STATION_DIMENSION_SQL),
@@ -86,6 +87,13 @@ def test_cascade_update_follows_chains(spark):
     from dockflow.operators.integrity import cascade_update
     got = {r.station_id: r.cont_name for r in cascade_update(stations, changes).collect()}
     assert got == {1: "c", 2: "c", 3: None, 4: "x"}
+    con = duckdb.connect()
+    con.register("s_df", stations.toPandas())
+    con.register("c_df", changes.toPandas())
+    con.execute("CREATE VIEW wh_stations AS SELECT *, NULL::VARCHAR AS station_address, NULL::BOOLEAN AS banking, "
+                "NULL::BOOLEAN AS bonus, NULL::DOUBLE AS latitude, NULL::DOUBLE AS longitude FROM s_df")
+    con.execute("CREATE VIEW contract_changes AS SELECT * FROM c_df")
+    assert dict((r[0], r[1]) for r in con.execute(Q.STATIONS_AFTER_RENAMES_SQL).fetchall()) == got
 
 
 def test_contract_and_station_dimensions_match_plain(spark, data_root):
