@@ -6,9 +6,9 @@ that can hold linked documents:
 1. Every text becomes a set of 64-bit shingle hashes.  Equal sets are one matrix row from
    then on, however many copies there are.
 2. Two linked sets miss few of each other's shingles, so among the smallest hashes of both
-   (``2 * misses + 1`` of them) a known number is common.  Taking the rarest of those, at
-   least one common column must be in either's short prefix.  Only these entries are
-   shuffled; they join the sets into clusters outside of which no link exists.
+   (``2 * misses + 1`` of them) a known number is common, and the rarest few common ones
+   lie in short prefixes of both.  Sets that have those in common form clusters, outside of
+   which no link exists.
 3. Each cluster's rows are multiplied tile by tile in numpy.  Overlap counts accumulate over
    column blocks, and a pair is discarded as soon as the columns left cannot lift it to the
    overlap that the two sizes call for.  Only each tile's links to its smallest member leave
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.graphs import connected_components, measured
@@ -29,6 +29,8 @@ from dockflow.llm.texts import WHITE_SPACE, batch_words, list_column, mix, rando
 
 # A tile of the product holds about so many sets, and so many shingles.
 TILE_SETS, TILE_SHINGLES = 400, 2_000_000
+# Rare shingles that candidates share, and sets in a column whose pairs are counted one by one.
+COMMON, SHORT_COLUMN = 3, 16
 _COLUMNS = 4096
 
 
@@ -145,24 +147,35 @@ def _product(percent: int):
     return run
 
 
+def _may_miss(size: Column, percent: int) -> Column:
+    return size - F.ceil(F.lit(percent) * size / 100)
+
+
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     """``(node, cluster)`` for sets that may have links; sets in different clusters have none."""
     entries = sets.select("node", "n_shingles", F.explode("sample").alias("shingle"))
     often = entries.groupBy("shingle").count().where("count > 1").checkpoint()
-    size = F.col("n_shingles")
-    may_miss = lambda n: n - F.ceil(F.lit(percent) * n / 100)
-    # Of the 2 * misses + 1 sampled shingles, a partner of the least possible size shares its misses + 1.
-    taken = 2 * may_miss(size) + 1
-    prefix = taken - may_miss(F.ceil(F.lit(percent) * size / 100))
+    # Of the 2 * misses + 1 sampled shingles, a partner of the least possible size shares its misses + 1,
+    # and the rarest ``need`` of those are in the prefixes of both.
+    taken = 2 * _may_miss(F.col("n_shingles"), percent) + 1
+    shared = _may_miss(F.ceil(F.lit(percent) * F.col("n_shingles") / 100), percent) + 1
+    need = F.least(F.lit(COMMON), shared)
     rare = (entries.join(often, "shingle").groupBy("node", "n_shingles")
             .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("common"))
-            .withColumn("keep", (prefix - (taken - F.size("common"))).cast("int"))
-            .where("keep > 0")
-            .select("node", F.explode(F.slice("common", 1, F.col("keep"))).alias("c"))
-            .select("node", F.col("c.shingle").alias("shingle")).checkpoint())
-    hub = rare.groupBy("shingle").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(rare.join(hub.drop("n"), "shingle").select(F.col("node").alias("a"),
-                                                                           F.col("hub").alias("b")))
+            .withColumn("need", need).withColumn("keep", (F.size("common") - shared + need).cast("int"))
+            .where("keep >= need")
+            .select("node", "n_shingles", "need", F.explode(F.slice("common", 1, F.col("keep"))).alias("c"))
+            .select("node", "n_shingles", "need", F.col("c.shingle").alias("shingle")).checkpoint())
+    columns = rare.groupBy("shingle").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    # Short columns: count what two sets of like size have in common.  Long ones link all their sets.
+    short = rare.join(columns.where(F.col("n") <= SHORT_COLUMN).select("shingle"), "shingle")
+    a, b = short.alias("a"), short.alias("b")
+    pairs = (a.join(b, F.expr("a.shingle = b.shingle and a.node < b.node and 100 * least(a.n_shingles, b.n_shingles)"
+                              f" >= {percent} * greatest(a.n_shingles, b.n_shingles)"))
+             .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+             .agg(F.count("*").alias("both"), F.min(F.least("a.need", "b.need")).alias("need")).where("both >= need"))
+    stars = rare.join(columns.where(F.col("n") > SHORT_COLUMN), "shingle")
+    return connected_components(pairs.select("a", "b").union(stars.select("node", "hub")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
