@@ -141,9 +141,8 @@ def _product(percent: int):
         own = ((np.minimum(band[:, None], band[None, :]) == low)
                & (np.minimum(tile[:, None], tile[None, :]) == i) & (np.maximum(tile[:, None], tile[None, :]) == j))
         links = (link & own) @ table["copies"].to_numpy()
-        split = pa.array(np.full(len(nodes), table["tiles"][0].as_py() > 1))
         return pa.Table.from_arrays([pa.array(nodes), pa.array(_smallest_reachable(link, nodes)),
-                                     pa.array(links.astype(np.int64)), split], schema=schema)
+                                     pa.array(links.astype(np.int64)), table["split"]], schema=schema)
     return run
 
 
@@ -196,14 +195,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     clusters = _clusters(sets, percent)
     members = clusters.withColumnRenamed("component", "cluster").join(
         sets.select("node", "set_id", "copies", "n_shingles"), "node").checkpoint()
-    tiles = members.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).alias("tiles"))
-    # Linked sizes differ by less than one band; small clusters need neither bands nor tiles.
-    band = F.when(F.col("tiles") > 1, F.floor(F.log("n_shingles") / -np.log(percent / 100) + 1e-9)).otherwise(0)
-    placed = (members.join(tiles, "cluster").withColumn("band", band.cast("long"))
+    # Linked sizes differ by less than one band; only clusters beyond a tile are cut, by band and then by hash.
+    band = F.floor(F.log("n_shingles") / -np.log(percent / 100) + 1e-9)
+    tiles = (members.groupBy("cluster", band.alias("band")).agg(F.count("*").alias("n"), F.sum("n_shingles").alias("m"))
+             .groupBy("cluster").agg(
+                 ((F.sum("n") > TILE_SETS) | (F.sum("m") > TILE_SHINGLES)).alias("split"),
+                 F.greatest(F.ceil(F.max("n") / TILE_SETS), F.ceil(F.max("m") / TILE_SHINGLES)).alias("tiles")))
+    placed = (members.join(tiles, "cluster").withColumn("tiles", F.when(F.col("split"), F.col("tiles")).otherwise(1))
+              .withColumn("band", F.when(F.col("split"), band).otherwise(0))
               .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-              .select("node", F.col("set_id").alias("want"), "cluster", "copies", "tiles", "band", "tile").checkpoint())
-    lows = F.when(F.col("tiles") > 1, F.array(F.col("band"), F.col("band") - 1)).otherwise(F.array("band"))
+              .select("node", F.col("set_id").alias("want"), "cluster", "copies", "split", "tiles", "band", "tile").checkpoint())
+    lows = F.when(F.col("split"), F.array(F.col("band"), F.col("band") - 1)).otherwise(F.array("band"))
     blocks = (docs.select("doc_id", "text").join(measured(placed.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
               .mapInArrow(_whole(width), "node long, set_id long, shingles array<long>")
               .join(placed, "node").where("set_id = want")
