@@ -104,7 +104,7 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 10 * parts)).first()[0]
     if cuts is None:
-        return docs.sparkSession.createDataFrame([], rows.limit(0).mapInArrow(_compared, _SCHEMA).schema)
+        return docs.sparkSession.createDataFrame([], _SCHEMA)
     bounds = F.split(F.lit(" ".join(map(str, sorted(set(cuts))))), " ").cast("array<long>")
     part = F.size(F.filter(bounds, lambda b: b < F.col("doc_id")))
     # The first row of each part also closes the part before it in the order: one more row for each part.

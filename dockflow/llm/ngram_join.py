@@ -6,7 +6,7 @@ that can hold linked documents:
 1. Every text becomes a set of 64-bit shingle hashes.  Equal sets are one matrix row from
    then on, however many copies there are.
 2. Two linked sets miss few of each other's shingles, so among the smallest hashes of both
-   (``2 * misses + 1`` of them) a known number is common, and the rarest few common ones
+   (half as many again as the misses) a known number is common, and the rarest few common ones
    lie in short prefixes of both.  Sets that have those in common form clusters, outside of
    which no link exists.
 3. Each cluster's rows are multiplied tile by tile in numpy.  Overlap counts accumulate over
@@ -62,15 +62,21 @@ def misses(size: int, percent: int) -> int:
     return size - -(-percent * size // 100)
 
 
+def sampled(missing: int) -> int:
+    """Shingles that every two sets linked with so many misses have in common among their sampled ones."""
+    return missing // 2 + 1
+
+
 def _sampled(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             sets = shingle_sets(text_bytes(batch), width)
             sizes = [len(s) for s in sets]
+            missing = [misses(n, percent) for n in sizes]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()),
                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                list_column([s[:2 * misses(len(s), percent) + 1].view(np.int64) for s in sets], pa.int64()),
+                list_column([s[:m + sampled(m)].view(np.int64) for s, m in zip(sets, missing)], pa.int64()),
             ], ["doc_id", "n_shingles", "set_id", "sample"])
     return run
 
@@ -152,15 +158,14 @@ def _may_miss(size: Column, percent: int) -> Column:
 
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     """``(node, cluster)`` for sets that may have links; sets in different clusters have none."""
-    entries = sets.select("node", "n_shingles", F.explode("sample").alias("shingle"))
+    entries = sets.select("node", F.explode("sample").alias("shingle"))
     often = entries.groupBy("shingle").count().where("count > 1").checkpoint()
-    # Of the 2 * misses + 1 sampled shingles, a partner of the least possible size shares its misses + 1,
-    # and the rarest ``need`` of those are in the prefixes of both.
-    taken = 2 * _may_miss(F.col("n_shingles"), percent) + 1
-    shared = _may_miss(F.ceil(F.lit(percent) * F.col("n_shingles") / 100), percent) + 1
+    # What a partner of the least possible size shares of the sample; the rarest ``need`` are in both prefixes.
+    shared = F.floor(_may_miss(F.ceil(F.lit(percent) * F.col("n_shingles") / 100), percent) / 2) + 1
     need = F.least(F.lit(COMMON), shared)
-    rare = (entries.join(often, "shingle").groupBy("node", "n_shingles")
+    rare = (entries.join(often, "shingle").groupBy("node")
             .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("common"))
+            .join(sets.select("node", "n_shingles"), "node")
             .withColumn("need", need).withColumn("keep", (F.size("common") - shared + need).cast("int"))
             .where("keep >= need")
             .select("node", "n_shingles", "need", F.explode(F.slice("common", 1, F.col("keep"))).alias("c"))
@@ -187,9 +192,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shingle.  Null and blank texts have no shingles and no links, a row without id has
     neither links nor component, and repeated rows count as copies.
     """
-    rows = docs.select("doc_id", "text").mapInArrow(
-        _sampled(width, percent), "doc_id long, n_shingles long, set_id long, sample array<long>").checkpoint()
-    sets = (rows.where("set_id is not null and doc_id is not null").groupBy("set_id")
+    texts, row = docs.select("doc_id", "text"), "doc_id long, n_shingles long, set_id long, sample array<long>"
+    sets = (texts.mapInArrow(_sampled(width, percent), row).where("set_id is not null and doc_id is not null").groupBy("set_id")
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"),
                  F.first("sample").alias("sample")).checkpoint())
     clusters = _clusters(sets, percent)
@@ -206,7 +210,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
               .select("node", F.col("set_id").alias("want"), "cluster", "copies", "split", "tiles", "band", "tile").checkpoint())
     lows = F.when(F.col("split"), F.array(F.col("band"), F.col("band") - 1)).otherwise(F.array("band"))
-    blocks = (docs.select("doc_id", "text").join(measured(placed.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
+    blocks = (texts.join(measured(placed.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
               .mapInArrow(_whole(width), "node long, set_id long, shingles array<long>")
               .join(placed, "node").where("set_id = want")
               .withColumn("low", F.explode(lows))
@@ -223,7 +227,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .select("set_id", "copies", F.coalesce("label", "node").alias("component"),
                       F.coalesce("links", F.lit(0)).alias("links")).checkpoint())
     known = F.col("doc_id").isNotNull()
-    return (rows.select("doc_id", "n_shingles", F.when(known, F.col("set_id")).alias("set_id"))
+    # Hashing every text once more is cheaper than storing all samples.
+    return (texts.mapInArrow(_sampled(width, 100), row).select("doc_id", "n_shingles", F.when(known, F.col("set_id")).alias("set_id"))
             .join(groups, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
                     F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links")))
