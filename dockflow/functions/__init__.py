@@ -37,7 +37,7 @@ def json_array_split(text) -> Column:
 
 def json_record_parse(element, schema: StructType) -> Column:
     """Parse one element by field name; a missing or mistyped field is null on its own."""
-    return F.from_json(_col(element), schema)
+    return F.from_json(_col(element), schema, {"allowNonNumericNumbers": "false"})
 
 
 def epoch_seconds(ts) -> Column:

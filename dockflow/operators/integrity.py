@@ -203,31 +203,28 @@ def cascade_delete(stations: DataFrame, changes: DataFrame, facts: DataFrame) ->
     return stations.join(removed, "cont_name", "left_anti").select(*stations.columns)
 
 
-def rename_map(names: DataFrame, changes: DataFrame, max_steps: int = 1000) -> DataFrame:
+def rename_map(names: DataFrame, changes: DataFrame) -> DataFrame:
     """Final name of each name after applying the renames in (requested_at, change_id) order.
 
-    Follows chains one rename per pass: every name moves to the target of the earliest
-    rename of its current name that comes after the rename that brought it there.  Each
-    pass is a distributed join; passes repeat until no name moves.
+    Each rename is followed by the earliest later rename of its new name.  The links between
+    renames are then doubled: after k passes every rename knows the one up to 2**k steps
+    on, so a chain of a thousand renames takes ten passes.  Links only lead to later
+    renames, so they always end.
     """
     renames = (changes.where((F.col("action") == "rename") & F.col("new_name").isNotNull()
                              & F.col("cont_name").isNotNull())
-               .select(F.col("cont_name").alias("__from"), F.col("new_name").alias("__to"),
-                       F.struct("requested_at", "change_id").alias("__at")))
-    state = names.select(F.col("cont_name").alias("orig"), F.col("cont_name").alias("cur"),
-                         F.lit(None).cast(renames.schema["__at"].dataType).alias("at"))
-    for _ in range(max_steps):
-        step = (state.join(renames, state["cur"] == renames["__from"], "inner")
-                .where(F.col("at").isNull() | (F.col("__at") > F.col("at")))
-                .groupBy("orig").agg(F.min_by(F.struct("__to", "__at"), "__at").alias("__n")))
-        moved = step.select("orig", F.col("__n.__to").alias("cur2"), F.col("__n.__at").alias("at2"))
-        nxt = (state.join(moved, "orig", "left")
-               .select("orig", F.coalesce("cur2", "cur").alias("cur"), F.coalesce("at2", "at").alias("at")))
-        nxt = nxt.checkpoint(eager=True)
-        if moved.limit(1).count() == 0:
-            return nxt.select("orig", "cur")
-        state = nxt
-    raise RuntimeError("rename chains longer than max_steps")
+               .select(F.struct("requested_at", "change_id").alias("at"), F.col("cont_name").alias("old"),
+                       F.col("new_name").alias("new")))
+    after = renames.select(F.col("at").alias("next"), F.col("old").alias("new"))
+    links = (renames.join(after, "new", "left").groupBy("at", "old", "new")
+             .agg(F.min(F.when(F.col("next") > F.col("at"), F.col("next"))).alias("next")).checkpoint())
+    while not links.where(F.col("next").isNotNull()).isEmpty():
+        on = links.select(F.col("at").alias("next"), F.col("new").alias("new2"), F.col("next").alias("next2"))
+        links = (links.join(on, "next", "left")
+                 .select("at", "old", F.coalesce("new2", "new").alias("new"), F.col("next2").alias("next")).checkpoint())
+    first = links.groupBy("old").agg(F.min_by("new", "at").alias("cur"))
+    return names.select(F.col("cont_name").alias("orig")).join(first, F.col("orig") == F.col("old"), "left").select(
+        "orig", F.coalesce("cur", "orig").alias("cur"))
 
 
 def cascade_update(stations: DataFrame, changes: DataFrame) -> DataFrame:
@@ -238,10 +235,3 @@ def cascade_update(stations: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.select(*[(F.coalesce(F.col("cur"), stations["cont_name"]).alias("cont_name")
                             if c == "cont_name" else stations[c]) for c in stations.columns])
 
-
-def latest_per_key(df: DataFrame, keys: list[str], order_cols: list) -> DataFrame:
-    """The row with the greatest ``order_cols`` per key, by one aggregate with partial steps."""
-    cols = [c for c in df.columns]
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order_cols)).alias("__r"))
-            .select("__r.*"))
-

@@ -52,10 +52,9 @@ def parse_elements(text: Column, schema: T.StructType) -> Column:
     first into the JSON text of each element and then each element into a record, so
     that one malformed element spoils only its own row.  Both paths give the same rows.
     """
-    direct = F.from_json(text, T.ArrayType(schema))
-    one_pass = F.ltrim(text).startswith("[") & direct.isNotNull()
+    direct = F.when(F.ltrim(text).startswith("["), DF.json_record_parse(text, T.ArrayType(schema)))
     split = F.transform(DF.json_array_split(text), lambda e: DF.json_record_parse(e, schema))
-    return F.when(one_pass, direct).otherwise(split)
+    return F.coalesce(direct, split)
 
 
 def readings(envelope: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:

@@ -307,14 +307,13 @@ def load_day(wh: Warehouse, spark: SparkSession, data_dir: str, run_date) -> Non
             _store_dates(wh, dates)
         keyed = attach_station_ids(act, wh.read("stations"))
         checked = apply_fact_rules(keyed, wh.read("contracts")).checkpoint(eager=True)
-        day_col = F.lit(day).cast("date")
         facts = checked.where(F.col("rule").isNull()).select(
             F.col("OUT_Bikes").alias("out_bikes"), F.col("IN_Bikes").alias("in_bikes"),
             F.col("Station_status").alias("station_status"), F.col("Capacity").alias("capacity"),
             F.col("Date_ID").alias("date_id"), F.col("Station_ID").alias("station_id"),
             F.col("Cont_name").alias("cont_name"))
-        wh.replace_days("facts", facts, day_col)
-        wh.replace_days("fact_rejects", checked.where(F.col("rule").isNotNull()), day_col)
+        wh.replace_day("facts", facts, day)
+        wh.replace_day("fact_rejects", checked.where(F.col("rule").isNotNull()), day)
     finally:
         act.unpersist()
 

@@ -118,3 +118,12 @@ def test_scan_range_pushes_bounds(spark, small_dir):
 
 def test_scan_range_empty(spark, small_dir):
     assert feed.log_scan_range(spark, small_dir, "2030-01-01 00:00:00+00:00", "2030-01-02 00:00:00+00:00").count() == 0
+
+
+def test_a_quoted_nan_is_no_number(spark):
+    from dockflow.operators.snapshots import readings
+    # A made-up message.
+    body = bytearray(b'[{"name": "a", "position": {"lat": "NaN", "lng": 1.5}}, 7]')
+    log = spark.createDataFrame([(0, 1, body)], "partition int, offset long, value binary").selectExpr(
+        "*", "timestamp'2026-03-01 00:00:00Z' as timestamp")
+    assert [(r.name, r.lat, r.lng) for r in readings(log).orderBy("pos").collect()] == [("a", None, 1.5), (None, None, None)]

@@ -168,3 +168,26 @@ def test_nearby_pairs_match_all_pairs(spark, data_root):
                 want.add((x[0], x[1], y[0], y[1]))
     got = {(r.contract_a, r.name_a, r.contract_b, r.name_b) for r in W.nearby_stations(spark, d).collect()}
     assert got == want and want
+
+
+def test_a_chain_of_many_renames_ends_at_its_last_name(spark):
+    import datetime as dt
+
+    from dockflow.operators.integrity import cascade_update
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(k, t0 + dt.timedelta(seconds=k), "rename", f"n{k}", f"n{k + 1}") for k in range(1500)]
+    changes = spark.createDataFrame(
+        rows, "change_id long, requested_at timestamp, action string, cont_name string, new_name string")
+    stations = spark.createDataFrame([(1, "n0"), (2, "n700"), (3, "other"), (4, None)], "station_id long, cont_name string")
+    assert {r.station_id: r.cont_name for r in cascade_update(stations, changes).collect()} == {
+        1: "n1500", 2: "n1500", 3: "other", 4: None}
+
+
+def test_an_empty_day_leaves_no_facts(spark, scratch):
+    from dockflow.sources.warehouse import Warehouse
+    wh = Warehouse(spark, scratch)
+    facts = spark.createDataFrame([(1, "a"), (2, "b")], "out_bikes int, cont_name string")
+    wh.replace_day("facts", facts, "2026-03-01")
+    wh.replace_day("facts", facts.limit(1), "2026-03-02")
+    wh.replace_day("facts", facts.limit(0), "2026-03-01")
+    assert wh.exists("facts") and wh.read("facts").count() == 1 and wh.read_day("facts", "2026-03-01").count() == 0
