@@ -28,7 +28,7 @@ from dockflow.llm.graphs import connected_components, measured
 from dockflow.llm.texts import WHITE_SPACE, batch_words, list_column, mix, random_words, text_batches, text_bytes
 
 # A tile of the product holds about so many sets, and so many shingles.
-TILE_SETS, TILE_SHINGLES = 400, 2_000_000
+TILE_SETS, TILE_SHINGLES = 250, 1_000_000
 # Rare shingles that candidates share, and sets in a column whose pairs are counted one by one.
 COMMON, SHORT_COLUMN = 3, 16
 _COLUMNS = 4096
@@ -98,17 +98,17 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     # 100 * both >= percent * (sizes - both)
-    need = -(-percent * (sizes[:, None] + sizes[None, :]) // (100 + percent))
+    need = (-(-percent * (sizes[:, None] + sizes[None, :]) // (100 + percent))).astype(np.int32)
     row = np.repeat(np.arange(n), sizes)
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times[column] > 1
     row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    left = np.bincount(row, minlength=n)
+    left = np.bincount(row, minlength=n).astype(np.int32)
     alive = np.minimum(left[:, None], left[None, :]) >= need
     np.fill_diagonal(alive, False)
-    both = np.zeros((n, n), np.int64)
+    both = np.zeros((n, n), np.int32)
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
         a, b = np.searchsorted(column, (first, first + _COLUMNS))
         live = np.flatnonzero(alive.any(axis=1))
@@ -117,8 +117,8 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         block = np.zeros((n, _COLUMNS), np.float32)
         block[row[a:b], column[a:b] - first] = 1
         block = block[live]
-        both[np.ix_(live, live)] += (block @ block.T).astype(np.int64)
-        left = left - np.bincount(row[a:b], minlength=n)
+        both[np.ix_(live, live)] += (block @ block.T).astype(np.int32)
+        left -= np.bincount(row[a:b], minlength=n).astype(np.int32)
         alive &= both + np.minimum(left[:, None], left[None, :]) >= need
     return alive
 
