@@ -126,11 +126,12 @@ def scan(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict
             for text in text_bytes(batch):
                 words = normalised(text)
                 joined = b" " + b" ".join(words) + b" "
-                places = {label: at for phrase, label in wanted if (at := _occurrences(joined, phrase))}
-                starts, shares = sorted(sum(places.values(), [])), known.matches(words)
+                places = [(label, at) for phrase, label in wanted if (at := _occurrences(joined, phrase))]
+                starts, shares = sorted(sum((at for _, at in places), [])), known.matches(words)
+                named = {label for label, _ in places}
                 found.append({"n_words": len(words), "n_base": len(starts), "first_word": starts[0] if starts else None,
-                              "last_word": starts[-1] if starts else None, "base_labels": ",".join(sorted(places)),
-                              "labels": ",".join(sorted(places.keys() | shares.keys())),
+                              "last_word": starts[-1] if starts else None, "base_labels": ",".join(sorted(named)),
+                              "labels": ",".join(sorted(named | shares.keys())),
                               "score": 1.0 if starts else max(shares.values(), default=0.0)})
             table = pa.RecordBatch.from_pylist(found, _ARROW)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *table.columns], ["doc_id", *_ARROW.names])

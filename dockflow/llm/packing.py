@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm.texts import text_batches, text_bytes
-from dockflow.llm.tokens import read_vocabulary, word_tokenizer
+from dockflow.llm.tokens import WordTokenizer, read_vocabulary
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -30,7 +30,7 @@ _GROUPS = 64
 
 
 def _cut(vocabulary: str, capacity: int, end: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode, stop, width = word_tokenizer(vocabulary), end.to_bytes(4, "little"), 4 * capacity
+    encode, stop, width = WordTokenizer(vocabulary), end.to_bytes(4, "little"), 4 * capacity
     for batch in text_batches(batches):
         row, piece, size, crc = [], [], [], []
         for k, text in enumerate(text_bytes(batch)):

@@ -1,8 +1,8 @@
 """Whole texts to token ids with a public word-level BPE vocabulary, one word at a time.
 
 The vocabulary drops white space and never joins what stands on either side of it, so a
-text's ids are its words' ids in a row.  Each worker remembers the words it has met; most of
-a corpus repeats them.
+text's ids are its words' ids in a row.  Each task remembers the words it has met, as most of
+a corpus repeats them, and leaves none of them behind in its worker.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from dockflow.llm.texts import ASCII_LOWER
 
-# Words remembered by a worker, at about 200 bytes each; beyond that it starts anew.
+# Words remembered by a task, at about 200 bytes each; beyond that it starts anew.
 REMEMBERED_WORDS = 800_000
 # Letters, then ASCII symbols: two units of the vocabulary's own splitting rule.
 _PLAIN = re.compile(rb"([a-z\x80-\xff]+)([!-&(-/:-@\[-`{-~]*)")
@@ -27,12 +27,18 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@lru_cache(maxsize=1)
+def _model(vocabulary: str) -> Tokenizer:
+    model = Tokenizer.from_str(vocabulary)
+    model.encode_special_tokens = True  # the names of special tokens are ordinary text
+    return model
+
+
 class WordTokenizer:
-    """Token ids of texts as little-endian unsigned 32-bit integers."""
+    """Token ids of texts as little-endian unsigned 32-bit integers, by a vocabulary in JSON."""
 
     def __init__(self, vocabulary: str):
-        self._whole = Tokenizer.from_str(vocabulary)
-        self._whole.encode_special_tokens = True  # the names of special tokens are ordinary text
+        self._whole = _model(vocabulary)
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._known: dict[bytes, bytes] = {}
 
@@ -71,12 +77,6 @@ class WordTokenizer:
             return b"".join(map(known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(vocabulary: str) -> WordTokenizer:
-    """This worker's tokenizer for a vocabulary in JSON."""
-    return WordTokenizer(vocabulary)
-
-
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """The vocabulary file's text, some megabytes, which travels to the workers with the functions that use it."""
     return spark.read.text(path, wholetext=True).first()[0]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dockflow.session import scratch_path
 from dockflow.llm.texts import text_batches, text_bytes
-from dockflow.llm.tokens import read_vocabulary, word_tokenizer
+from dockflow.llm.tokens import WordTokenizer, read_vocabulary
 
 LENGTH, PER_SHARD, KEY = 1024, 16384, 20_260_301
 # The vocabulary's own end mark; it also fills the last record of a document.
@@ -30,7 +30,7 @@ _ROUNDS = 4
 
 
 def _records(vocabulary: str, length: int, end: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode, part, number = word_tokenizer(vocabulary), TaskContext.get().partitionId(), 0
+    encode, part, number = WordTokenizer(vocabulary), TaskContext.get().partitionId(), 0
     for batch in text_batches(batches, 1 << 20):
         row, piece, used, records = [], [], [], []
         for k, text in enumerate(text_bytes(batch)):
