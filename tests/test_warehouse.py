@@ -2,6 +2,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow.operators import dimensions
 from dockflow.operators import dimensions_sql as DQ
 from dockflow.operators import integrity_sql as Q
 from dockflow.plans import warehouse as W
@@ -191,3 +192,13 @@ def test_an_empty_day_leaves_no_facts(spark, scratch):
     wh.replace_day("facts", facts.limit(1), "2026-03-02")
     wh.replace_day("facts", facts.limit(0), "2026-03-01")
     assert wh.exists("facts") and wh.read("facts").count() == 1 and wh.read_day("facts", "2026-03-01").count() == 0
+
+
+def test_nearby_pairs_across_the_antimeridian(spark):
+    # Made-up stations on both sides of the line, on it, and around a pole.
+    places = {"a": (-17.0, 179.9995), "b": (-17.0, -179.9995), "c": (-17.0, 180.0), "d": (-17.0, -180.0), "e": (-17.0, 0.0),
+              "f": (89.9995, 10.0), "g": (89.9995, -170.0), "h": (89.9995, 100.0)}
+    df = spark.createDataFrame([("x", s, *at) for s, at in places.items()],
+                               "Cont_name string, Station_name string, Latitude double, Longitude double")
+    got = sorted(r.name_a + r.name_b for r in dimensions.nearby_stations(df, 250.0).collect())
+    assert got == ["ab", "ac", "ad", "bc", "bd", "cd", "fg", "fh", "gh"]
