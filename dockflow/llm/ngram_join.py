@@ -235,6 +235,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def without_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the document with the smallest id stays."""
+    """The rows of ``docs`` without near duplicates: of each group, the document with the smallest id stays.
+
+    A row that repeats both id and text stays once; a row without id always stays.
+    """
     extra = near_duplicates(docs, width, percent).where("doc_id <> component_id").select("doc_id").checkpoint()
-    return docs.join(measured(extra), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(measured(extra), "doc_id", "left_anti").select(docs.columns)
+    again = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id").checkpoint()
+    if again.isEmpty():
+        return kept
+    again = measured(again)
+    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(again, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
