@@ -30,6 +30,21 @@ def is_valid_utf8(value) -> Column:
     return F.is_valid_utf8(_col(value).cast("string"))
 
 
+# Something other than the end of a value, or a further value, after a closing bracket.
+_MORE_AFTER_ARRAY = r"\]\s*(,\s*)?[^\s,\]}]"
+
+
+def whole_json_array(text) -> Column:
+    """``text`` unless something follows the array's closing bracket, else null.
+
+    The JSON parser stops at that bracket and ignores the rest.  Only texts in which an
+    inner bracket may be the closing one are parsed once more, as the one element of an array.
+    """
+    t = _col(text)
+    alone = F.size(F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>")) == 1
+    return F.when(t.rlike(r"\]\s*$") & (~t.rlike(_MORE_AFTER_ARRAY) | alone), t)
+
+
 def json_array_split(text) -> Column:
     """The JSON text of each element of a JSON array; null when the text is not an array."""
     return F.from_json(_col(text), "array<string>")

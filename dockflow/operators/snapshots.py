@@ -10,6 +10,7 @@ instead of becoming an all-null station.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ def parse_elements(text: Column, schema: T.StructType) -> Column:
     first into the JSON text of each element and then each element into a record, so
     that one malformed element spoils only its own row.  Both paths give the same rows.
     """
+    text = DF.whole_json_array(text)
     direct = F.when(F.ltrim(text).startswith("["), DF.json_record_parse(text, T.ArrayType(schema)))
     split = F.transform(DF.json_array_split(text), lambda e: DF.json_record_parse(e, schema))
     return F.coalesce(direct, split)
@@ -76,7 +78,7 @@ def readings(envelope: DataFrame, fields: Sequence[str] | None = None) -> DataFr
 
 def body_array_length(value="value") -> Column:
     """Number of elements when the decoded body is a JSON array, else null."""
-    return F.json_array_length(DF.payload_decode(value))
+    return F.json_array_length(DF.whole_json_array(DF.payload_decode(value)))
 
 
 def valid_snapshots(envelope: DataFrame) -> DataFrame:
@@ -84,15 +86,26 @@ def valid_snapshots(envelope: DataFrame) -> DataFrame:
     return envelope.where(body_array_length("value") > 0)
 
 
-def latest_positions(envelope: DataFrame) -> DataFrame:
+def latest_positions(envelope: DataFrame, reach: int = DF.SECONDS_PER_HOUR) -> DataFrame:
     """(partition, timestamp, offset) of the newest valid message of each log partition.
 
-    One aggregate over small columns with a map-side partial step, so a log partition of
-    any size needs no single-task sort and no message body crosses the shuffle.
+    Bodies are read from the newest messages backwards: the last ``reach`` seconds of each
+    log partition first, then stretches 16 times as long for the partitions that had no
+    valid message yet.  Everything else reads the small columns only.
     """
-    best = valid_snapshots(envelope).groupBy("partition").agg(
-        F.max(F.struct("timestamp", "offset")).alias("m"))
-    return best.select("partition", F.col("m.timestamp").alias("timestamp"), F.col("m.offset").alias("offset"))
+    left = envelope.groupBy("partition").agg(
+        F.max("timestamp").alias("newest"), F.min("timestamp").alias("oldest")).checkpoint()
+    found = []
+    while not found or not left.isEmpty():
+        start = F.timestamp_micros(F.unix_micros("newest") - F.lit(reach * 1_000_000))
+        first = left.agg(F.unix_micros(F.min(start)).alias("t")).first()["t"]
+        recent = (envelope.where(F.col("timestamp") >= F.timestamp_micros(F.lit(first).cast("bigint")))
+                  .join(left.select("partition", start.alias("start")), "partition").where("timestamp >= start"))
+        best = valid_snapshots(recent).groupBy("partition").agg(F.max(F.struct("timestamp", "offset")).alias("m")).checkpoint()
+        found.append(best.select("partition", "m.timestamp", "m.offset"))
+        left = left.where(F.col("oldest") < start).join(best, "partition", "left_anti").checkpoint()
+        reach *= 16
+    return reduce(DataFrame.union, found)
 
 
 # A log has a fixed, configured number of partitions; up to this many winners are broadcast.
@@ -134,15 +147,16 @@ _TEXT_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in _TYPED_FIELDS]
     + [T.StructField("position", T.StructType([T.StructField("lat", T.StringType()), T.StructField("lng", T.StringType())]))]
 )
-_TYPED_SCHEMA = record_schema(_TYPED_FIELDS + ["position"])
+# Numbers of any size and form pass as doubles, so only a value of another kind is null.
+_TYPED_SCHEMA = T.StructType([
+    T.StructField(f.name, f.dataType if isinstance(f.dataType, (T.BooleanType, T.StructType)) else T.DoubleType())
+    for f in record_schema(_TYPED_FIELDS + ["position"]).fields])
 # A quoted value after a typed field name: a cheap test that picks the messages worth the
 # exact per-record check (JSON escapes quotes inside strings, so text cannot fake it).
 _STRING_IN_TYPED_FIELD = '"(' + "|".join(_TYPED_FIELDS + ["lat", "lng"]) + r')"\s*:\s*"'
 
 
-def _has_bad_field(element: Column) -> Column:
-    typed = F.from_json(element, _TYPED_SCHEMA)
-    text = F.from_json(element, _TEXT_SCHEMA)
+def _typed_mismatch(typed: Column, text: Column) -> Column:
     checks = [text[f].isNotNull() & typed[f].isNull() for f in _TYPED_FIELDS]
     checks += [text["position"][c].isNotNull() & typed["position"][c].isNull() for c in ("lat", "lng")]
     bad = checks[0]
@@ -153,7 +167,7 @@ def _has_bad_field(element: Column) -> Column:
 
 def _slow_reason(text: Column, value: Column) -> Column:
     """Reason for a body that one array-of-objects pass cannot parse."""
-    arr = DF.json_array_split(text)
+    arr = DF.json_array_split(DF.whole_json_array(text))
 
     def is_object(e: Column) -> Column:
         return F.coalesce(F.ltrim(e).startswith("{"), F.lit(False))
@@ -164,19 +178,11 @@ def _slow_reason(text: Column, value: Column) -> Column:
         .when(~DF.is_valid_utf8(value), "invalid_utf8")
         .when(F.exists(arr, lambda e: ~is_object(e)), "bad_element")
         .when(text.rlike(_STRING_IN_TYPED_FIELD)
-              & F.exists(arr, lambda e: is_object(e) & _has_bad_field(e)), "bad_field")
+              & F.exists(arr, lambda e: is_object(e) & _typed_mismatch(
+                  DF.json_record_parse(e, _TYPED_SCHEMA), F.from_json(e, _TEXT_SCHEMA))), "bad_field")
     )
 
 
-def _typed_mismatch(typed: Column, text: Column) -> Column:
-    checks = [text[f].isNotNull() & typed[f].isNull() for f in _TYPED_FIELDS]
-    checks += [text["position"][c].isNotNull() & typed["position"][c].isNull() for c in ("lat", "lng")]
-    bad = checks[0]
-    for c in checks[1:]:
-        bad = bad | c
-    return F.coalesce(bad, F.lit(False))
-
-
 def quarantine(envelope: DataFrame) -> DataFrame:
     """Faulty messages with the first reason that applies.
 
@@ -190,7 +196,7 @@ def quarantine(envelope: DataFrame) -> DataFrame:
     """
     text = DF.payload_decode("value")
     value = F.col("value")
-    typed = F.from_json(text, T.ArrayType(_TYPED_SCHEMA))
+    typed = DF.json_record_parse(DF.whole_json_array(text), T.ArrayType(_TYPED_SCHEMA))
     one_pass = F.ltrim(text).startswith("[") & typed.isNotNull()
     as_text = F.from_json(text, T.ArrayType(_TEXT_SCHEMA))
     fast = (
@@ -202,8 +208,8 @@ def quarantine(envelope: DataFrame) -> DataFrame:
                          lambda z: _typed_mismatch(z["t"], z["s"])), "bad_field")
     )
     reason = F.when(one_pass, fast).otherwise(_slow_reason(text, value))
-    return (envelope.select("partition", "offset", "timestamp", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    # A filter on the reason would evaluate it twice.
+    return envelope.select("partition", "offset", "timestamp", F.explode(F.array_compact(F.array(reason))).alias("reason"))
 
 
 def repeated_messages(envelope: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Warehouse jobs: integrity checks, dimension loads and the daily fact load.
 
 The load jobs store into a :class:`~dockflow.sources.warehouse.Warehouse`.  On first use
-the warehouse adopts the four stored tables found in the data folder (``wh_contracts``,
+the warehouse adopts the stored tables that a load needs from the data folder (``wh_contracts``,
 ``wh_stations``, ``wh_dates``, ``wh_facts``); afterwards it is the warehouse's own state
 that the loads read and extend, so every load can be rerun and changes nothing the
 second time.
@@ -27,6 +27,7 @@ from dockflow.sources import read_table
 from dockflow.sources.warehouse import Warehouse
 
 WH_TABLES = ["wh_contracts", "wh_stations", "wh_dates", "wh_facts"]
+DIMENSIONS = ("contracts", "stations")
 FACT_COLUMNS = ["OUT_Bikes", "IN_Bikes", "Station_status", "Capacity", "Date_ID", "Station_ID", "Cont_name"]
 
 
@@ -34,10 +35,9 @@ def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, data_dir, t) for t in WH_TABLES}
 
 
-def open_warehouse(spark: SparkSession, data_dir: str, root: str) -> Warehouse:
-    """The warehouse at ``root``, adopting the data folder's stored tables on first use."""
-    t = stored_tables(spark, data_dir)
-    return Warehouse(spark, root).adopt(t["wh_contracts"], t["wh_stations"], t["wh_dates"], t["wh_facts"])
+def open_warehouse(spark: SparkSession, data_dir: str, root: str, *tables: str) -> Warehouse:
+    """The warehouse at ``root``, adopting those of the data folder's stored ``tables`` that it lacks."""
+    return Warehouse(spark, root).adopt({t: read_table(spark, data_dir, f"wh_{t}") for t in tables})
 
 
 # -- integrity checks over the stored tables ------------------------------------------
@@ -140,7 +140,7 @@ def station_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_dimension_load(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Store new contracts; return the Contracts table after the load."""
-    wh = open_warehouse(spark, data_dir, root)
+    wh = open_warehouse(spark, data_dir, root, "contracts")
     _load_contracts(wh, spark, data_dir)
     return _contracts_view(wh)
 
@@ -173,7 +173,7 @@ def _station_stored_names(df: DataFrame) -> DataFrame:
 
 def static_dimension_load(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Load contracts, then stations, numbering only new stations; return Stations after the load."""
-    wh = open_warehouse(spark, data_dir, root)
+    wh = open_warehouse(spark, data_dir, root, *DIMENSIONS)
     contracts_after = _load_contracts(wh, spark, data_dir)
     stored = wh.read("stations")
     after, new, rejects = D.station_load(station_dimension(spark, data_dir), contracts_after, stored)
@@ -186,7 +186,7 @@ def static_dimension_load(spark: SparkSession, data_dir: str, root: str) -> Data
 
 def station_dimension_upsert(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Merge the newest landed station attributes into Stations; IDs never change."""
-    wh = open_warehouse(spark, data_dir, root)
+    wh = open_warehouse(spark, data_dir, root, *DIMENSIONS)
     contracts_after = _load_contracts(wh, spark, data_dir)
     stored = wh.read("stations")
     checked = D.apply_station_rules(station_dimension(spark, data_dir), contracts_after)
@@ -289,9 +289,10 @@ def _store_dates(wh: Warehouse, rows: DataFrame) -> None:
 
 def date_dimension_load(spark: SparkSession, data_dir: str, run_date, root: str) -> DataFrame:
     """Append one date row per hour of the run day that has readings and no stored key."""
-    wh = open_warehouse(spark, data_dir, root)
-    act = day_activity(spark, data_dir, run_date)
-    rows = new_date_rows(act, wh.read("dates")).checkpoint(eager=True)
+    wh = open_warehouse(spark, data_dir, root, "dates")
+    _, start, end = day_bounds(run_date)
+    hours = A.calendar_rows(S.valid_snapshots(S.scan_range(feed(spark, data_dir), start, end)))
+    rows = new_date_rows(hours, wh.read("dates")).checkpoint(eager=True)
     if not rows.isEmpty():
         _store_dates(wh, rows)
     return rows
@@ -320,7 +321,7 @@ def load_day(wh: Warehouse, spark: SparkSession, data_dir: str, run_date) -> Non
 
 def daily_fact_load(spark: SparkSession, data_dir: str, run_date, root: str) -> DataFrame:
     """Build, validate and store one UTC day of facts; return the facts stored for that day."""
-    wh = open_warehouse(spark, data_dir, root)
+    wh = open_warehouse(spark, data_dir, root, *DIMENSIONS, "dates", "facts")
     load_day(wh, spark, data_dir, run_date)
     day, _, _ = day_bounds(run_date)
     return _stored_fact_view(wh.read_day("facts", day))
@@ -332,7 +333,7 @@ def fact_backfill(spark: SparkSession, data_dir: str, first_day, last_day, root:
     A day counts as done once its marker is written after its facts, so a stopped
     backfill resumes at the first unfinished day and never loads a day twice.
     """
-    wh = open_warehouse(spark, data_dir, root)
+    wh = open_warehouse(spark, data_dir, root, *DIMENSIONS, "dates", "facts")
     d0 = dt.date.fromisoformat(str(first_day))
     d1 = dt.date.fromisoformat(str(last_day))
     done = set()
@@ -355,7 +356,7 @@ def fact_backfill(spark: SparkSession, data_dir: str, first_day, last_day, root:
 
 def _station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.station_hours(hourly_activity(spark, data_dir), read_table(spark, data_dir, "wh_facts"),
-                           read_table(spark, data_dir, "wh_stations"))
+                           read_table(spark, data_dir, "wh_stations"), read_table(spark, data_dir, "wh_dates"))
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

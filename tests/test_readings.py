@@ -127,3 +127,32 @@ def test_a_quoted_nan_is_no_number(spark):
     log = spark.createDataFrame([(0, 1, body)], "partition int, offset long, value binary").selectExpr(
         "*", "timestamp'2026-03-01 00:00:00Z' as timestamp")
     assert [(r.name, r.lat, r.lng) for r in readings(log).orderBy("pos").collect()] == [("a", None, 1.5), (None, None, None)]
+
+
+def test_an_array_with_something_after_it_is_none(spark):
+    # Made-up bodies: whole arrays first, then arrays that something follows.
+    whole = ['[{"name": "a"}]', ' [{"name": "a", "x": [1], "y": "]z"}] \n', '[1, [2], {"name": "b"}]']
+    more = ['[{"name": "a"}] trailing', '[{"name": "a"}][{"name": "b"}]', '[{"name": "a"}], [1]', '[{"name": "a"}] x ]']
+    log = spark.createDataFrame([(bytearray(b.encode()), 0, k) for k, b in enumerate(whole + more)],
+                                "value binary, partition int, offset long").withColumn("timestamp", F.current_timestamp())
+    assert {r.offset for r in S.readings(log, ["name"]).collect()} == {0, 1, 2}
+    assert {r.offset for r in S.valid_snapshots(log).collect()} == {0, 1, 2}
+    reasons = {r.offset: r.reason for r in S.quarantine(log).collect()}
+    assert reasons == {2: "bad_element", 3: "not_array", 4: "not_array", 5: "not_array", 6: "not_array"}
+
+
+def test_only_strings_are_bad_fields(spark):
+    # Made-up records: a fraction beside a quoted value of an unknown field, then quoted numbers.
+    bodies = ['[{"available_bikes": 2.5, "x": {"number": "7"}}]', '[{"number": "7"}]', '[{"position": {"lat": "NaN"}}]']
+    log = spark.createDataFrame([(bytearray(b.encode()), 0, k) for k, b in enumerate(bodies)],
+                                "value binary, partition int, offset long").withColumn("timestamp", F.current_timestamp())
+    assert {r.offset: r.reason for r in S.quarantine(log).collect()} == {1: "bad_field", 2: "bad_field"}
+
+
+def test_latest_snapshot_far_behind_faulty_messages(spark):
+    # Made-up log: partition 0 had its last good message 90 days before its newest, partition 1 never had one.
+    rows = [(b"[{}]", 0, 0, 0), (b"[{}]", 0, 1, 86400), *((b"oops", p, k, 86400 * k) for p in (0, 1) for k in range(2, 91))]
+    log = spark.createDataFrame([(bytearray(v), p, o, t) for v, p, o, t in rows],
+                                "value binary, partition int, offset long, t long").withColumn(
+        "timestamp", F.timestamp_seconds("t")).drop("t")
+    assert [(r.partition, r.offset) for r in S.latest_snapshot(log).collect()] == [(0, 1)]
