@@ -22,6 +22,8 @@ ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 KINDS = {"assign": (ASSIGNED, 2, 8), "access": (r"AKIA[A-Z0-9]{12,}", 0, 16), "hex": (r"[0-9a-f]{32,}", 0, 32)}
 RANDOM = "random"
 _LONG = r"[A-Za-z0-9+/_=-]{20,}"
+# Fewest characters besides '=' that are tested: an encoded string of 20 ends in two of padding at most.
+_LEAST_BODY = 18
 # Encodings by the first pattern that fits: alphabet in order, and the sum of squared letter frequencies
 # that words written in it have (for hexadecimal, words of the letters a to f).
 ENCODINGS = {
@@ -61,11 +63,15 @@ def _upper_tail(z: Column) -> Column:
 
 
 def _tested(strings: DataFrame) -> DataFrame:
-    """Add to ``strings(value)`` the p-values ``p_random`` (if random) and ``p_words`` (if made of words)."""
+    """Add to ``strings(value)`` the p-values ``p_random`` (if random) and ``p_words`` (if made of words).
+
+    Strings of little but ``=``, such as underlines, are left out.
+    """
     pick = lambda of: F.coalesce(*(F.when(F.col("value").rlike(rx) if rx else F.lit(True), F.lit(of(a, q)))
                                    for rx, a, q in ENCODINGS.values()))
-    body = F.translate(F.regexp_replace("value", "=+$", ""), "-_=", "+/")
-    x = strings.select("*", pick(lambda a, q: a).alias("alphabet"), pick(lambda a, q: q).alias("words"), body.alias("body"))
+    body = F.translate("value", "-_=", "+/")
+    x = strings.withColumn("body", body).where(F.length("body") >= _LEAST_BODY).select(
+        "*", pick(lambda a, q: a).alias("alphabet"), pick(lambda a, q: q).alias("words"))
     x = x.withColumn("codes", F.transform(F.split("body", ""), lambda c: F.instr(F.col("alphabet"), c).cast("double")))
     x = x.withColumn("n", F.size("codes").cast("double")).withColumn("k", F.length("alphabet").cast("double"))
     counts = F.transform(F.sequence(F.lit(1), F.col("k").cast("int")),
