@@ -4,7 +4,7 @@ A long unbroken string is taken for a secret when its characters, in the alphabe
 encoding, pass three tests of randomness (chi-squared uniformity, runs about the middle of
 the alphabet, correlation of neighbours) and are far more even than words of its length would
 be.  The second test gives every string a p-value; within each class of lengths the
-Benjamini-Hochberg rule over the whole corpus decides which are small enough.
+Benjamini-Hochberg rule over all different strings of the corpus decides which are small enough.
 
 Everything is DataFrame expressions: texts are read once, and only strings long enough to be
 tested are ever rows of their own.
@@ -101,10 +101,10 @@ def _tested(strings: DataFrame) -> DataFrame:
 
 def _random_strings(strings: DataFrame) -> DataFrame:
     """The distinct values among ``strings(value)`` that are random rather than words."""
-    tested = _tested(strings.groupBy("value").count()).withColumn("class", F.floor(F.log2(F.length("value"))))
+    tested = _tested(strings.select("value").distinct()).withColumn("class", F.floor(F.log2(F.length("value"))))
     tested = tested.withColumn("step", F.floor(-4 * F.log10(F.greatest("p_words", F.lit(1e-75))))).checkpoint()
     # Benjamini-Hochberg on a scale of quarter decades: at most 300 steps for each class of lengths.
-    steps = tested.groupBy("class", "step").agg(F.sum("count").alias("n"))
+    steps = tested.groupBy("class", "step").agg(F.count("*").alias("n"))
     other = steps.select("class", F.col("step").alias("at"), F.col("n").alias("more"))
     cut = (steps.join(other, "class").groupBy("class", "step")
            .agg(F.sum("more").alias("all"), F.sum(F.when(F.col("at") >= F.col("step"), F.col("more"))).alias("found"))
