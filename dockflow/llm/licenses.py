@@ -1,16 +1,18 @@
 """Licence notices by exact set-similarity join of text blocks with notice templates.
 
-A text is read in overlapping blocks of words.  A block matches a template when it contains
-at least ``CONTAINMENT`` of the template's distinct words.  Words are ordered by how many
-documents have them, rarest first, over the whole corpus: a match must contain one of the
-template's first few words (prefix filter), needs enough template words in the block at all
-(length filter), and enough of them from the first common one on (positional filter).
+A passage a quarter longer than a template matches it when it contains at least ``CONTAINMENT``
+of the template's distinct words, so notices with changed, missing and added words match too;
+words such as the licence's name and version must all be there.  A text is read in overlapping
+blocks of words, and words are ordered by how many documents have them, rarest first, over the
+whole corpus: a block with a match must contain one of the template's first few words (prefix
+filter) and enough template words from the first common one on (positional filter).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from collections import Counter
+import math
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +40,9 @@ TEMPLATES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
 }
-CONTAINMENT = 0.95
+# Without these, a notice is that of another licence or version, or (without "released") none at all.
+NAMES = frozenset("mit apache gnu mozilla creative commons attribution cc by nc 2 3 released".split())
+CONTAINMENT = 0.8
 # Blocks of 64 words start every 32, so a passage of up to 33 words lies whole in one.
 BLOCK, STEP = 64, 32
 
@@ -52,10 +56,11 @@ class Templates:
         self.sets, self.starts = [], {}
         for text, label in templates.items():
             ranks = sorted({self.rank[w] for w in text.encode().split()})
-            need = -(-int(len(ranks) * containment * 1000) // 1000)
-            for place, rank in enumerate(ranks[:len(ranks) - need + 1]):
-                self.starts.setdefault(rank, []).append((len(self.sets), place))
-            self.sets.append((label, ranks, need))
+            need = math.ceil(round(len(ranks) * containment, 6))
+            for rank in ranks[:len(ranks) - need + 1]:
+                self.starts.setdefault(rank, []).append(len(self.sets))
+            names = {self.rank[w.encode()] for w in NAMES.intersection(text.split())}
+            self.sets.append((label, frozenset(ranks), need, names, passage_length(text)))
         self.first = {words[r] for r in self.starts}
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
@@ -66,18 +71,34 @@ class Templates:
                 blocks.update(b for b in (k // STEP - 1, k // STEP) if b >= 0)
         found: dict[str, float] = {}
         for b in blocks:
-            common = {self.rank[w] for w in words[b * STEP:b * STEP + BLOCK] if w in self.rank}
-            for rank in common & self.starts.keys():
-                for number, place in self.starts[rank]:
-                    label, ranks, need = self.sets[number]
-                    if len(common) < need or len(ranks) - place < need:
+            block = [self.rank.get(w) for w in words[b * STEP:b * STEP + BLOCK]]
+            common, seen = sorted(set(block) - {None}), set()
+            for k, rank in enumerate(common):
+                for number in self.starts.get(rank, ()):
+                    label, ranks, need, names, length = self.sets[number]
+                    if number in seen or len(common) - k < need:
                         continue
-                    share = len(common.intersection(ranks)) / len(ranks)
-                    if share * len(ranks) >= need:
-                        found[label] = max(share, found.get(label, 0))
+                    seen.add(number)
+                    if names.issubset(common) and len(ranks.intersection(common)) >= need:
+                        best = _best_passage(block, ranks, names, length)
+                        if best >= need:
+                            found[label] = max(best / len(ranks), found.get(label, 0))
         return found
 
 
+def passage_length(template: str) -> int:
+    """Words that a notice may have: a quarter more than its template, and one at least."""
+    n = len(template.split())
+    return n + max(1, n // 4)
+
+
+def _best_passage(block: list[int | None], ranks: frozenset[int], names: set[int], length: int) -> int:
+    """The most of ``ranks`` in any ``length`` words of a block that hold all ``names``."""
+    places = [(k, r) for k, r in enumerate(block) if r in ranks]
+    passages = ({r for k, r in places[at:] if k < start + length} for at, (start, _) in enumerate(places))
+    return max((len(p) for p in passages if names <= p), default=0)
+
+
 def _occurrences(text: bytes, phrase: bytes) -> list[int]:
     """Word numbers at which a phrase stands in a text whose words have single blanks around them."""
     found, at, word, seen = [], text.find(phrase), 0, 0
