@@ -8,6 +8,7 @@ language lacks counts as the full profile length.  The nearest profile wins.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,6 +24,12 @@ from dockflow.llm.texts import text_batches
 PROFILE_LENGTH = 400
 UNKNOWN = "und"
 _WINDOW = 1 << 19
+# Texts in a learned language keep over 0.6 of the median score of their size; those in others, and noise, under 0.5.
+KNOWN_SHARE = 0.55
+# Texts are of one size when their numbers of different n-grams have equally many binary digits, up to this many.
+_SIZES, _ENOUGH = 14, 20
+# Beginnings of so many characters stand for short texts; scores are counted in so many steps.
+_BEGINNINGS, _STEPS = (8, 32, 128, 512), 200
 
 
 @dataclass(frozen=True)
@@ -91,15 +98,21 @@ def learn_profiles(docs: DataFrame, length: int = PROFILE_LENGTH) -> Profiles:
 
 def nearest(text: str | None, profiles: Profiles, length: int = PROFILE_LENGTH) -> tuple[str, float]:
     """The nearest language of a text and how much of the largest possible distance is missing, 0 to 1."""
+    return _nearest(text, profiles, length)[:2]
+
+
+def _nearest(text: str | None, profiles: Profiles, length: int) -> tuple[str, float, int]:
+    """As ``nearest``, and the number of different n-grams in the text."""
     grams, counts = ngram_counts(text or "")
     if not (grams < 1 << 21).any() or not profiles.languages:  # no single letter
-        return UNKNOWN, 0.0
+        return UNKNOWN, 0.0, 0
+    size = len(grams)
     grams = grams[np.lexsort((grams, -counts))[:length]]
     at = np.searchsorted(profiles.grams[:-1], grams)
     ranks = profiles.ranks[np.where(profiles.grams[at] == grams, at, len(profiles.grams))]
     apart = np.where(ranks == length, length, np.abs(ranks - np.arange(len(grams))[:, None])).sum(axis=0)
     best = int(apart.argmin())
-    return profiles.languages[best], float(1 - apart[best] / (length * len(grams)))
+    return profiles.languages[best], float(1 - apart[best] / (length * len(grams))), size
 
 
 def identify(docs: DataFrame, profiles: Profiles, length: int = PROFILE_LENGTH) -> DataFrame:
@@ -124,17 +137,52 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def in_known_language(docs: DataFrame, min_score: float = 0.1) -> DataFrame:
-    """The rows of ``docs`` whose text resembles one of the languages its own ``lang`` column names.
+def _size_class(n_grams: int) -> int:
+    return min(n_grams.bit_length(), _SIZES)
+
+
+def usual_scores(docs: DataFrame, profiles: Profiles, length: int = PROFILE_LENGTH) -> dict[tuple[str, int], float]:
+    """The median score in each language by size class, over all ``docs(text, lang)``.
 
-    Texts without letters, and texts that share hardly any n-gram with the nearest
-    profile (another script, or noise), go.
+    Every text counts whole and by one of its beginnings, so that short texts are judged by short
+    ones.  A few foreign or mislabelled documents hardly move a median; a size that fewer than
+    ``_ENOUGH`` texts have takes the median of all texts in the language.
     """
-    profiles = learn_profiles(docs.where(~held_out(F.col("doc_id"))))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[tuple[str, int, int]] = Counter()
+        for batch in text_batches(batches):
+            for text in batch["text"].to_pylist():
+                for part in {text, text[:_BEGINNINGS[len(text) % len(_BEGINNINGS)]]}:
+                    lang, score, n_grams = _nearest(part, profiles, length)
+                    seen[lang, _size_class(n_grams), round(score * _STEPS)] += 1
+        columns = zip(*((*key, n) for key, n in seen.items())) if seen else ([], [], [], [])
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "size", "step", "n"])
+    found = (docs.where("text is not null and lang is not null").select("text")
+             .mapInArrow(run, "lang string, size long, step long, n long")
+             .rollup("lang", "size").agg(F.expr("percentile(step, 0.5, n)").alias("step"), F.sum("n").alias("n")).collect())
+    whole = {r.lang: r.step / _STEPS for r in found if r.lang and r.size is None}
+    usual = {(r.lang, r.size): r.step / _STEPS for r in found if r.size is not None and r.n >= _ENOUGH}
+    return {(g, z): usual.get((g, z), whole.get(g, 0.0)) for g in profiles.languages for z in range(1, _SIZES + 1)}
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages its own ``lang`` column names.
+
+    Texts without letters go, and so do texts that score far less than is usual for the nearest
+    language and their size: other languages, other scripts, noise.  The fewer n-grams a text
+    has, the more its score varies by chance and the lower it may be, so a few words mostly stay.
+    """
+    learned = docs.where(~held_out(F.col("doc_id")))
+    profiles = learn_profiles(learned)
+    usual = usual_scores(learned, profiles)
     columns = docs.columns
 
+    def known(text: str | None) -> bool:
+        lang, score, n_grams = _nearest(text, profiles, PROFILE_LENGTH)
+        return lang != UNKNOWN and score >= KNOWN_SHARE * usual[lang, _size_class(n_grams)] - n_grams ** -0.5
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            found = [nearest(t, profiles) for t in batch["text"].to_pylist()]
-            yield batch.filter(pa.array([x != UNKNOWN and s >= min_score for x, s in found], pa.bool_()))
+            yield batch.filter(pa.array([known(t) for t in batch["text"].to_pylist()], pa.bool_()))
     return docs.mapInArrow(run, docs.schema).select(columns)
