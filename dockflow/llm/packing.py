@@ -66,10 +66,12 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
     while large:
         size = large[-1]
         at = bisect_right(large, capacity - size) - 1  # the largest partner that fits
+        if at >= 0 and large[at] == size and left[size] == 1:
+            at -= 1  # the last piece of its size takes one of the next smaller size
         if at < 0:
             n, sizes = left[size], [size]
         elif large[at] == size:
-            n, sizes = left[size] // 2 or 1, [size] * min(2, left[size])
+            n, sizes = left[size] // 2, [size, size]
         else:
             n, sizes = min(left[size], left[large[at]]), [size, large[at]]
         room.setdefault(capacity - sum(sizes), []).append([n, sizes])
