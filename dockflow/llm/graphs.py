@@ -14,10 +14,14 @@ def measured(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
     return F.broadcast(ids) if ids.limit(limit + 1).count() <= limit else ids
 
 
-def _to_smallest(pairs: DataFrame) -> DataFrame:
-    """Attach to each (u, v) the smallest v of its u."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    return pairs.join(least, "u")
+def _to_smallest(pairs: DataFrame, rows: int) -> DataFrame:
+    """Attach to each (u, v) the smallest v of its u; ``rows`` bounds the number of pairs."""
+    least = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    if rows <= BROADCAST_IDS:
+        return pairs.join(F.broadcast(least.drop("n")), "u")
+    # At most a thousand ids have so many pairs; the pairs of no other id fill a task.
+    hot = F.broadcast(least.where(F.col("n") > rows // 1000).drop("n"))
+    return pairs.join(hot, "u").unionByName(pairs.join(hot, "u", "left_anti").join(least.drop("n"), "u"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,12 +33,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     pairs = pairs.checkpoint()
-    mark = None
+    rows, mark = pairs.count(), None
     while True:
         both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (_to_smallest(both).where("v > u")
+        large = (_to_smallest(both, 2 * rows).where("v > u")
                  .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
-        small = _to_smallest(large)
+        small = _to_smallest(large, rows)
         pairs = (small.select("u", F.col("m").alias("v"))
                  .union(small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")))
                  .distinct().checkpoint())

@@ -9,10 +9,10 @@ that can hold linked documents:
    (half as many again as the misses) a known number is common, and the rarest few common ones
    lie in short prefixes of both.  Sets that have those in common form clusters, outside of
    which no link exists.
-3. Each cluster's rows are multiplied tile by tile in numpy.  Overlap counts accumulate over
+3. Each cluster's rows are multiplied in numpy, tile by tile.  Overlap counts accumulate over
    column blocks, and a pair is discarded as soon as the columns left cannot lift it to the
-   overlap that the two sizes call for.  Only each tile's links to its smallest member leave
-   the task, so a group of many near copies never turns into all its pairs.
+   overlap that the two sizes call for.  Only each set's smallest link leaves the task, and
+   large clusters share pivots, so a group of many near copies never turns into all its pairs.
 """
 
 from __future__ import annotations
@@ -21,40 +21,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.graphs import connected_components, measured
-from dockflow.llm.texts import WHITE_SPACE, batch_words, list_column, mix, random_words, text_batches, text_bytes
+from dockflow.llm.linkage import linked_components, may_miss, numbered_sets, set_id, shingle_sets
+from dockflow.llm.texts import list_column, text_batches, text_bytes
 
-# A tile of the product holds about so many sets, and so many shingles.
-TILE_SETS, TILE_SHINGLES = 250, 1_000_000
 # Rare shingles that candidates share, and sets in a column whose pairs are counted one by one.
 COMMON, SHORT_COLUMN = 3, 16
-_COLUMNS = 4096
-
-
-def shingle_sets(texts: list[bytes | None], width: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; fewer words than ``width`` make one shingle."""
-    words, bounds = batch_words(texts, WHITE_SPACE)
-    factors = random_words(width, 3)
-    rolled = np.zeros(max(0, len(words) - width + 1), np.uint64)
-    for k in range(width if len(rolled) else 0):
-        rolled += words[k:len(words) - width + 1 + k] * factors[k]
-    rolled = mix(rolled)
-    sets = []
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        if b - a >= width:
-            sets.append(np.unique(rolled[a:b - width + 1]))
-        else:
-            short = words[a:b] * factors[:b - a]
-            sets.append(mix(np.array([short.sum(dtype=np.uint64) + np.uint64(b - a)]))[:b - a])
-    return sets
-
-
-def set_id(shingles: np.ndarray) -> int:
-    """One number for a whole set."""
-    return int(mix(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
 def misses(size: int, percent: int) -> int:
@@ -81,87 +56,12 @@ def _sampled(width: int, percent: int):
     return run
 
 
-def _whole(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sets = shingle_sets(text_bytes(batch), width)
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].cast(pa.int64()),
-                pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                list_column([s.view(np.int64) for s in sets], pa.int64()),
-            ], ["node", "set_id", "shingles"])
-    return run
-
-
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Boolean matrix of the pairs whose Jaccard similarity reaches ``percent``."""
-    n = len(sets)
-    sizes = np.array([len(s) for s in sets])
-    # 100 * both >= percent * (sizes - both)
-    need = (-(-percent * (sizes[:, None] + sizes[None, :]) // (100 + percent))).astype(np.int32)
-    row = np.repeat(np.arange(n), sizes)
-    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = times[column] > 1
-    row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    left = np.bincount(row, minlength=n).astype(np.int32)
-    alive = np.minimum(left[:, None], left[None, :]) >= need
-    np.fill_diagonal(alive, False)
-    both = np.zeros((n, n), np.int32)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
-        a, b = np.searchsorted(column, (first, first + _COLUMNS))
-        live = np.flatnonzero(alive.any(axis=1))
-        if not len(live):
-            break
-        block = np.zeros((n, _COLUMNS), np.float32)
-        block[row[a:b], column[a:b] - first] = 1
-        block = block[live]
-        both[np.ix_(live, live)] += (block @ block.T).astype(np.int32)
-        left -= np.bincount(row[a:b], minlength=n).astype(np.int32)
-        alive &= both + np.minimum(left[:, None], left[None, :]) >= need
-    return alive
-
-
-def _smallest_reachable(link: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    label = nodes.copy()
-    while True:
-        seen = np.minimum(label, np.where(link, label[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (seen == label).all():
-            return label
-        label = seen
-
-
-def _product(percent: int):
-    schema = pa.schema([("node", pa.int64()), ("label", pa.int64()), ("links", pa.int64()), ("split", pa.bool_())])
-
-    def run(table: pa.Table) -> pa.Table:
-        nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
-        table = table.take(first)
-        shingles = table["shingles"].combine_chunks()
-        ends, values = shingles.offsets.to_numpy(), shingles.values.to_numpy().view(np.uint64)
-        link = linked([values[a:b] for a, b in zip(ends[:-1], ends[1:])], percent)
-        band, tile = table["band"].to_numpy(), table["tile"].to_numpy()
-        low, i, j = (table[c][0].as_py() for c in ("low", "i", "j"))
-        # A pair may meet in several tiles; it counts where its smaller band and both of its tiles are named.
-        own = ((np.minimum(band[:, None], band[None, :]) == low)
-               & (np.minimum(tile[:, None], tile[None, :]) == i) & (np.maximum(tile[:, None], tile[None, :]) == j))
-        links = (link & own) @ table["copies"].to_numpy()
-        return pa.Table.from_arrays([pa.array(nodes), pa.array(_smallest_reachable(link, nodes)),
-                                     pa.array(links.astype(np.int64)), table["split"]], schema=schema)
-    return run
-
-
-def _may_miss(size: Column, percent: int) -> Column:
-    return size - F.ceil(F.lit(percent) * size / 100)
-
-
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     """``(node, cluster)`` for sets that may have links; sets in different clusters have none."""
     entries = sets.select("node", F.explode("sample").alias("shingle"))
     often = entries.groupBy("shingle").count().where("count > 1").checkpoint()
     # What a partner of the least possible size shares of the sample; the rarest ``need`` are in both prefixes.
-    shared = F.floor(_may_miss(F.ceil(F.lit(percent) * F.col("n_shingles") / 100), percent) / 2) + 1
+    shared = F.floor(may_miss(F.ceil(F.lit(percent) * F.col("n_shingles") / 100), percent) / 2) + 1
     need = F.least(F.lit(COMMON), shared)
     rare = (entries.join(often, "shingle").groupBy("node")
             .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("common"))
@@ -183,55 +83,29 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
     Words are runs of anything but white space, with A-Z in lower case.  Two documents are
     linked when their sets of ``width``-word shingles have a Jaccard similarity of at least
-    ``percent`` %; ``component_id`` is the smallest document id that links lead to, and
-    ``n_links`` counts the documents linked directly.  A text with fewer words is one
-    shingle.  Null and blank texts have no shingles and no links, a row without id has
-    neither links nor component, and repeated rows count as copies.
+    ``percent`` %; ``component_id`` is the smallest document id that links lead to.  A text
+    with fewer words is one shingle.  Null and blank texts have no shingles and no links, a
+    row without id has neither links nor component, and repeated rows count as copies.
     """
     texts, row = docs.select("doc_id", "text"), "doc_id long, n_shingles long, set_id long, sample array<long>"
     sets = (texts.mapInArrow(_sampled(width, percent), row).where("set_id is not null and doc_id is not null").groupBy("set_id")
-            .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"),
-                 F.first("sample").alias("sample")).checkpoint())
-    clusters = _clusters(sets, percent)
-    members = clusters.withColumnRenamed("component", "cluster").join(
-        sets.select("node", "set_id", "copies", "n_shingles"), "node").checkpoint()
-    # Linked sizes differ by less than one band; only clusters beyond a tile are cut, by band and then by hash.
-    band = F.floor(F.log("n_shingles") / -np.log(percent / 100) + 1e-9)
-    tiles = (members.groupBy("cluster", band.alias("band")).agg(F.count("*").alias("n"), F.sum("n_shingles").alias("m"))
-             .groupBy("cluster").agg(
-                 ((F.sum("n") > TILE_SETS) | (F.sum("m") > TILE_SHINGLES)).alias("split"),
-                 F.greatest(F.ceil(F.max("n") / TILE_SETS), F.ceil(F.max("m") / TILE_SHINGLES)).alias("tiles")))
-    placed = (members.join(tiles, "cluster").withColumn("tiles", F.when(F.col("split"), F.col("tiles")).otherwise(1))
-              .withColumn("band", F.when(F.col("split"), band).otherwise(0))
-              .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-              .select("node", F.col("set_id").alias("want"), "cluster", "copies", "split", "tiles", "band", "tile").checkpoint())
-    lows = F.when(F.col("split"), F.array(F.col("band"), F.col("band") - 1)).otherwise(F.array("band"))
-    blocks = (texts.join(measured(placed.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
-              .mapInArrow(_whole(width), "node long, set_id long, shingles array<long>")
-              .join(placed, "node").where("set_id = want")
-              .withColumn("low", F.explode(lows))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-              .withColumn("i", F.least("tile", "other")).withColumn("j", F.greatest("tile", "other")))
-    found = blocks.groupBy("cluster", "low", "i", "j").applyInArrow(
-        _product(percent), "node long, label long, links long, split boolean").checkpoint()
-    label = found.where("not split").select("node", "label")
-    if not found.where("split").isEmpty():
-        label = label.union(connected_components(found.where("split").select(F.col("node").alias("a"),
-                                                                             F.col("label").alias("b"))))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = (sets.select("set_id", "node", "copies").join(label, "node", "left").join(links, "node", "left")
-              .select("set_id", "copies", F.coalesce("label", "node").alias("component"),
-                      F.coalesce("links", F.lit(0)).alias("links")).checkpoint())
-    known = F.col("doc_id").isNotNull()
-    # Hashing every text once more is cheaper than storing all samples.
-    return (texts.mapInArrow(_sampled(width, 100), row).select("doc_id", "n_shingles", F.when(known, F.col("set_id")).alias("set_id"))
-            .join(groups, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
-                    F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links")))
+            .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sample").alias("sample")).checkpoint())
+    members = (_clusters(sets, percent).withColumnRenamed("component", "cluster")
+               .join(sets.select("node", "set_id", "n_shingles"), "node").checkpoint())
+    return labelled(texts, sets.select("set_id", "node"), linked_components(texts, members, width, percent), width)
+
+
+def labelled(texts: DataFrame, sets: DataFrame, components: DataFrame, width: int) -> DataFrame:
+    """Every row of ``texts`` with its set's size and the component of the set's ``node``, its own id if it has none."""
+    groups = sets.join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("component")).checkpoint()
+    # Hashing every text once more is cheaper than storing all sets.
+    return (texts.mapInArrow(numbered_sets(width), "doc_id long, n_shingles long, set_id long")
+            .withColumn("set_id", F.when(F.col("doc_id").isNotNull(), F.col("set_id"))).join(groups, "set_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
 def without_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

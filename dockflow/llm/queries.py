@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm import (benchmarks, credentials, curve_shards, digests, language, licenses, ngram_join, packing,
-                          ratings, training_order)
+                          ratings, setsketch, training_order)
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -73,3 +73,8 @@ def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fixed-length token records in a keyed random order, with their place in the shard files."""
     return training_order.ordered_records(_documents(spark, sf_dir), vocabulary_path())
+
+
+def setsketch_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose 2-word shingles agree to 80 % or more, and the one of each group to keep."""
+    return setsketch.near_duplicates(_documents(spark, sf_dir), width=2, percent=80)
