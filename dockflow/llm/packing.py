@@ -30,6 +30,7 @@ _GROUPS = 64
 
 
 def _cut(vocabulary: str, capacity: int, end: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pa.default_memory_pool().release_unused()  # what earlier tasks left in this worker
     encode, stop, width = WordTokenizer(vocabulary), end.to_bytes(4, "little"), 4 * capacity
     for batch in text_batches(batches):
         row, piece, size, crc = [], [], [], []

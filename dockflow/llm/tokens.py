@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from dockflow.llm.texts import ASCII_LOWER
 
 # Words remembered by a task, at about 200 bytes each; beyond that it starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 250_000
 # Letters, then ASCII symbols: two units of the vocabulary's own splitting rule.
 _PLAIN = re.compile(rb"([a-z\x80-\xff]+)([!-&(-/:-@\[-`{-~]*)")
 
