@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Ids broadcast at most; a longer list is joined with a shuffle.
 BROADCAST_IDS = 1_000_000
+# Links, of 16 bytes each, that one task takes on; more are joined round by round.
+TASK_LINKS = 2_000_000
 
 
 def measured(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
@@ -24,16 +30,33 @@ def _to_smallest(pairs: DataFrame, rows: int) -> DataFrame:
     return pairs.join(hot, "u").unionByName(pairs.join(hot, "u", "left_anti").join(least.drop("n"), "u"))
 
 
+def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of all links in one pass: hook each root to a smaller neighbouring one until none is left."""
+    parts = [np.column_stack((b["u"].to_numpy(), b["v"].to_numpy())) for b in batches]
+    nodes, ends = np.unique(np.concatenate(parts or [np.zeros((0, 2), np.int64)]), return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(-1, 2)
+    while len(ends):
+        ends = np.sort(root[ends], axis=1)
+        ends = ends[ends[:, 0] < ends[:, 1]]
+        np.minimum.at(root, ends[:, 1], ends[:, 0])
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(nodes[root], pa.int64())], ["node", "component"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: link each node's larger neighbours to its
-    smallest one, then link its smaller neighbours to the smallest.  Both shrink paths by
-    at least half, rows never outnumber the links, and each round is checkpointed.
+    Few links are labelled by one task.  For more, the work goes in rounds: it alternates
+    two steps until nothing changes: link each node's larger neighbours to its smallest one,
+    then link its smaller neighbours to the smallest.  Both shrink paths by at least half,
+    rows never outnumber the links, and each round is checkpointed.
     """
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     pairs = pairs.checkpoint()
     rows, mark = pairs.count(), None
+    if rows <= TASK_LINKS:
+        return pairs.coalesce(1).mapInArrow(_label, "node long, component long").checkpoint()
     while True:
         both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (_to_smallest(both, 2 * rows).where("v > u")

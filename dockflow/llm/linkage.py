@@ -120,6 +120,31 @@ def _product(percent: int):
     return run
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each set by hash ranges, as many as its cluster's shingles fill tiles."""
+    for batch in batches:
+        sets, rows, part, slices = batch["shingles"], [], [], []
+        ends, values = sets.offsets.to_numpy(), sets.values.to_numpy().view(np.uint64)
+        for k, parts in enumerate(batch["parts"].to_pylist()):
+            own = values[ends[k]:ends[k + 1]]
+            number = (own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            for first, last in zip(*(np.searchsorted(number, np.unique(number), side) for side in ("left", "right"))):
+                rows.append(k)
+                part.append(int(number[first]))
+                slices.append(own[first:last].view(np.int64))
+        rows = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["cluster"].take(rows), pa.array(part, pa.int64()), batch["node"].take(rows),
+                                          list_column(slices, pa.int64())], ["cluster", "part", "node", "shingles"])
+
+
+def _own(table: pa.Table) -> pa.Table:
+    """How many shingles of each set no other set has."""
+    shingles = table["shingles"].combine_chunks()
+    owner = np.repeat(np.arange(table.num_rows), np.diff(shingles.offsets.to_numpy()))
+    _, first, times = np.unique(shingles.flatten().to_numpy(), return_index=True, return_counts=True)
+    return pa.table({"node": table["node"], "own": np.bincount(owner[first[times == 1]], minlength=table.num_rows)})
+
+
 def may_miss(size: Column, percent: int) -> Column:
     """Shingles of a set of ``size`` that a linked set may lack."""
     return size - F.ceil(F.lit(percent) * size / 100)
@@ -166,9 +191,11 @@ def linked_components(texts: DataFrame, members: DataFrame, width: int, percent:
              .select("node", "cluster", "n_shingles", F.coalesce("component", "node").alias("component")).checkpoint())
     largest = where.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", "count").alias("main"))
     outside = where.join(largest, "cluster").where("component <> main").select("node", "cluster", "n_shingles").checkpoint()
-    shingles = large.join(outside.select("cluster").distinct(), "cluster", "left_semi").select("cluster", "node", F.explode("shingles").alias("s"))
-    alone = (shingles.groupBy("cluster", "s").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-             .groupBy("node").agg(F.count("*").alias("own")))
+    parts = large.join(outside.select("cluster").distinct(), "cluster", "left_semi").groupBy("cluster").agg(
+        F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("parts"))
+    alone = (large.join(parts, "cluster").select("cluster", "node", "parts", "shingles")
+             .mapInArrow(_slices, "cluster long, part long, node long, shingles array<long>")
+             .groupBy("cluster", "part").applyInArrow(_own, "node long, own long").groupBy("node").agg(F.sum("own").alias("own")))
     rest = (outside.join(alone, "node", "left").where(F.coalesce("own", F.lit(0)) <= may_miss(F.col("n_shingles"), percent))
             .select("node", "cluster").checkpoint())
     chunks = rest.groupBy("cluster").agg(F.ceil(F.count("*") / TILE_SETS).alias("chunks"))
