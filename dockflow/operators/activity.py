@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow import functions as DF
@@ -125,17 +125,51 @@ def aggregate_station_hours(deltas: DataFrame) -> DataFrame:
     )
 
 
-def hourly_activity(readings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Station-hour activity (Cont_name, Station_name, Date_ID, OUT_Bikes, IN_Bikes, Station_status, Capacity).
+# Changes are taken within slices of so many seconds.  An hour needs one shuffle only; logs that hold
+# millions of readings of one station-hour need shorter slices.
+SLICE_SECONDS = DF.SECONDS_PER_HOUR
 
-    ``hot`` lists oversized station-hours to split by message (see :func:`availability_delta`).
-    """
-    return aggregate_station_hours(availability_delta(readings, hot))
 
+def station_hours(readings: DataFrame, carry_over: bool = False) -> DataFrame:
+    """Activity of each station-hour, with the last known number of bikes (``last_bikes``).
 
-def hourly_activity_carry_over(readings: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    Changes are summed within each slice.  The first and last reading of each slice then
+    give the changes between slices and, with ``carry_over``, those between a station's hours.
+    """
+    r, part = with_hour(readings), "hour"
+    if SLICE_SECONDS < DF.SECONDS_PER_HOUR:
+        part = "slice"
+        r = r.withColumn(part, F.floor(DF.epoch_seconds("timestamp") / SLICE_SECONDS))
+    w = Window.partitionBy(*STATION_KEYS, part).orderBy(*LOG_ORDER)
+    d, bikes, edge = F.col("delta"), F.col("available_bikes"), F.struct(part, "available_bikes")
+    r = (r.withColumn("delta", bikes - F.lag(bikes).over(w)).withColumn("opens", F.lag(F.lit(1)).over(w).isNull())
+         .withColumn("closes", F.lead(F.lit(1)).over(w).isNull()))
+    hours = r.groupBy(*STATION_KEYS, "hour").agg(
+        F.coalesce(F.sum(F.when(d < 0, -d)), F.lit(0)).alias("taken"), F.coalesce(F.sum(F.when(d > 0, d)), F.lit(0)).alias("returned"),
+        F.mode("status", deterministic=True).alias("Station_status"), F.max("bike_stands").alias("Capacity"),
+        F.array_sort(F.collect_list(F.when(F.col("opens"), edge))).alias("firsts"),
+        F.array_sort(F.collect_list(F.when(F.col("closes"), edge))).alias("lasts"),
+        F.max_by(bikes, F.when(bikes.isNotNull(), F.struct(*LOG_ORDER))).alias("last_bikes"))
+    before = F.lag(F.element_at("lasts", -1)["available_bikes"]).over(Window.partitionBy(*STATION_KEYS).orderBy("hour"))
+    hours = hours.withColumn("before", before if carry_over else F.lit(None).cast("int"))
+    befores = F.concat(F.array("before"), F.transform("lasts", lambda e: e["available_bikes"]))
+    hours = hours.withColumn("between", F.zip_with("firsts", befores, lambda a, b: a["available_bikes"] - b))
+
+    def summed(own: str, sign: int) -> Column:
+        return (F.col(own) + F.aggregate("between", F.lit(0).cast("long"), lambda t, x: t + F.greatest(F.coalesce(x * sign, F.lit(0)), F.lit(0)))).cast("int")
+
+    return hours.select(F.col("contract_name").alias("Cont_name"), F.col("name").alias("Station_name"), F.col("hour").alias("Date_ID"),
+                        summed("taken", -1).alias("OUT_Bikes"), summed("returned", 1).alias("IN_Bikes"), "Station_status", "Capacity", "last_bikes")
+
+
+def hourly_activity(readings: DataFrame) -> DataFrame:
+    """Station-hour activity (Cont_name, Station_name, Date_ID, OUT_Bikes, IN_Bikes, Station_status, Capacity)."""
+    return station_hours(readings).drop("last_bikes")
+
+
+def hourly_activity_carry_over(readings: DataFrame) -> DataFrame:
     """Station-hour activity that also counts the change across each hour edge."""
-    return aggregate_station_hours(availability_delta_carry_over(readings, hot))
+    return station_hours(readings, carry_over=True).drop("last_bikes")
 
 
 def activity_measures(key: tuple, group: pa.Table) -> pa.Table:

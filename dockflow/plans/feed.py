@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import activity as A
+from dockflow.operators import history as H
+from dockflow.operators import nearest as N
+from dockflow.operators import rebalancing as R
 from dockflow.operators import snapshots as S
 from dockflow.operators import stations as ST
 from dockflow.sources import read_table
@@ -77,7 +80,7 @@ def availability_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes taken and returned, usual status and capacity per station and hour."""
-    return A.hourly_activity(*readings_and_hot(spark, data_dir, A.ACTIVITY_FIELDS))
+    return A.hourly_activity(feed_readings(spark, data_dir, A.ACTIVITY_FIELDS))
 
 
 def hourly_activity_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def hourly_activity_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_activity_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly activity that also counts the change across each hour edge."""
-    return A.hourly_activity_carry_over(*readings_and_hot(spark, data_dir, A.ACTIVITY_FIELDS))
+    return A.hourly_activity_carry_over(feed_readings(spark, data_dir, A.ACTIVITY_FIELDS))
 
 
 def calendar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,3 +221,23 @@ def daily_network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_offline_spells(spark: SparkSession, data_dir: str, min_seconds: float = 1800) -> DataFrame:
     """Stations whose station time stayed frozen for over ``min_seconds`` while the feed kept polling."""
     return ST.offline_spells(feed_readings(spark, data_dir, ["contract_name", "name", "last_update"]), min_seconds)
+
+
+def availability_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's states with the time they held: one row per stretch of readings without change."""
+    return H.availability_history(feed_readings(spark, data_dir, ["contract_name", "number", *H.STATE]))
+
+
+def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes not taken from empty stations, and not returned to full ones, per station and day."""
+    return H.unmet_demand(feed_readings(spark, data_dir, ["contract_name", "number", "available_bikes", "available_bike_stands"]))
+
+
+def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stations will run empty or full next hour, and the bikes to move between them."""
+    return R.rebalancing_need(A.station_hours(feed_readings(spark, data_dir, A.ACTIVITY_FIELDS), carry_over=True))
+
+
+def nearest_available(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each map look-up, the nearest free bike and the nearest free dock at that moment."""
+    return N.nearest_available(read_table(spark, data_dir, "map_lookups"), feed(spark, data_dir))

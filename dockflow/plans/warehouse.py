@@ -21,6 +21,7 @@ from dockflow.operators import dimensions as D
 from dockflow.operators import integrity as I
 from dockflow.operators import snapshots as S
 from dockflow.operators import models as M
+from dockflow.operators import repair as R
 from dockflow.plans.feed import feed, feed_readings, hourly_activity
 from dockflow.schemas import FACT_WIDTHS
 from dockflow.sources import read_table
@@ -77,6 +78,18 @@ def fact_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.fact_history_dedup(read_table(spark, data_dir, "wh_facts"))
 
 
+def warehouse_repair(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Repair the stored warehouse into Parquet tables below ``root``, a new folder; returns the facts.
+
+    ``quarantine`` there holds the fact rows that could not be repaired, as stored, with the rule they fail.
+    """
+    t = stored_tables(spark, data_dir)
+    done = R.repair(t["wh_facts"], t["wh_stations"], t["wh_contracts"], t["wh_dates"])
+    for name in ("facts", "stations", "dates", "quarantine"):
+        getattr(done, name).write.parquet(f"{root}/{name}")
+    return spark.read.parquet(f"{root}/facts")
+
+
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean flows per stored station, weekday and hour."""
     return I.hour_of_week_profile(read_table(spark, data_dir, "wh_facts"))
@@ -224,8 +237,7 @@ def day_activity(spark: SparkSession, data_dir: str, run_date) -> DataFrame:
     """Hourly activity over the run day's messages only (the bounds reach the scan)."""
     _, start, end = day_bounds(run_date)
     msgs = S.scan_range(feed(spark, data_dir), start, end)
-    hot = A.hot_station_hours(S.scan_range(read_table(spark, data_dir, "station_feed"), start, end))
-    return A.hourly_activity(S.readings(msgs, A.ACTIVITY_FIELDS), hot)
+    return A.hourly_activity(S.readings(msgs, A.ACTIVITY_FIELDS))
 
 
 def attach_station_ids(activity: DataFrame, stations: DataFrame) -> DataFrame:

@@ -144,6 +144,15 @@ def test_answers_do_not_depend_on_session_zone(spark, small_dir):
     assert day == rows_of(W.day_activity(spark, small_dir, "2026-03-02"))
 
 
+@pytest.mark.parametrize("seconds", [60, 1200])
+@pytest.mark.parametrize("carry", [False, True])
+def test_activity_does_not_depend_on_slices(spark, data_root, monkeypatch, seconds, carry):
+    monkeypatch.setattr(A, "SLICE_SECONDS", seconds)
+    r = feed.feed_readings(spark, f"{data_root}/odd", A.ACTIVITY_FIELDS)
+    got = A.hourly_activity_carry_over(r) if carry else A.hourly_activity(r)
+    assert rows_of(got, COLS) == expected(brute.readings(f"{data_root}/odd"), carry)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_hot_station_hours_split_by_message_give_same_answer(spark, data_root, folder):
     d = f"{data_root}/{folder}"
@@ -151,6 +160,5 @@ def test_hot_station_hours_split_by_message_give_same_answer(spark, data_root, f
     hot = A.hot_station_hours(env, fraction=1.0, threshold=3)
     assert hot is not None
     r = feed.feed_readings(spark, d, A.ACTIVITY_FIELDS)
-    assert rows_of(A.hourly_activity(r, hot), COLS) == expected(brute.readings(d))
     plain = rows_of(A.availability_delta(r), ["partition", "offset", "pos", "delta"])
     assert rows_of(A.availability_delta(r, hot), ["partition", "offset", "pos", "delta"]) == plain

@@ -200,5 +200,3 @@ def test_hot_station_hours_do_not_change_series_answers(spark, odd):
     for fn in (ST.status_transitions, ST.capacity_changes, ST.empty_full_time):
         assert rows_of(fn(r, hot=hot)) == rows_of(fn(r))
     assert rows_of(ST.large_bike_jumps(r, 8, hot)) == rows_of(ST.large_bike_jumps(r, 8))
-    cols = ["Cont_name", "Station_name", "Date_ID", "OUT_Bikes", "IN_Bikes", "Station_status", "Capacity"]
-    assert rows_of(A.hourly_activity_carry_over(r, hot), cols) == rows_of(A.hourly_activity_carry_over(r), cols)

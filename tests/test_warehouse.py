@@ -202,3 +202,14 @@ def test_nearby_pairs_across_the_antimeridian(spark):
                                "Cont_name string, Station_name string, Latitude double, Longitude double")
     got = sorted(r.name_a + r.name_b for r in dimensions.nearby_stations(df, 250.0).collect())
     assert got == ["ab", "ac", "ad", "bc", "bd", "cd", "fg", "fh", "gh"]
+
+
+def test_documents_with_text_after_the_array_give_no_rows(spark):
+    from dockflow.operators.dimensions import contract_dimension, station_dimension
+    # Made-up pages: an array with markup or another array behind it, and one that is whole.
+    record = '[{{"name": "{0}", "contract_name": "{0}"}}]{1}'
+    bodies = [record.format("a", " <html>"), record.format("b", "[1]"), record.format("c", " \n"), record.format("d", "x")]
+    docs = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "doc_id long, body string").selectExpr(
+        "doc_id", "timestamp '2026-03-01' as fetched_at", "body")
+    assert [r.Cont_name for r in contract_dimension(docs).collect()] == ["c"]
+    assert [r.Station_name for r in station_dimension(docs).collect()] == ["c"]
