@@ -12,6 +12,8 @@ tested are ever rows of their own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,20 @@ ENCODINGS = {
 }
 # Share of false finds accepted among the strings taken for random, and the least p-value of a random one.
 FALSE_SHARE, LEAST_RANDOM = 0.01, 0.001
+# Long lists of finds are worked on in blocks of so many: growing or searching one list costs its length each time.
+_BLOCK = 256
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, also where ``body`` names it for each item of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array in pieces of ``_BLOCK`` items; an empty one is one empty piece."""
+    count = lambda a: F.greatest(F.ceil(F.size(a) / _BLOCK), F.lit(1)).cast("int")
+    return _with(items, lambda a: F.transform(F.sequence(F.lit(1), count(a)),
+                                              lambda b: F.slice(a, (b - 1) * _BLOCK + 1, F.lit(_BLOCK))))
 
 
 def _spans(text: Column, pattern: str, group: int, least: int, kind: str) -> Column:
@@ -53,7 +69,15 @@ def _spans(text: Column, pattern: str, group: int, least: int, kind: str) -> Col
                         p["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(F.length(p["value"]) >= least, F.array_append(state.found, span))
                         .otherwise(state.found).alias("found"))
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda s: s.found)
+
+    def join(state: Column, b: Column) -> Column:
+        moved = F.transform(b.found, lambda s: F.struct((s.start + state.at).alias("start"), s["rank"].alias("rank"),
+                                                        (s.end + state.at).alias("end"), s.kind.alias("kind"), s.value.alias("value")))
+        return F.struct((state.at + b["at"]).alias("at"), F.array_append(state.found, moved).alias("found"))
+    # Places within each block of matches, then the blocks one after another.
+    blocks = F.transform(_blocks(parts), lambda b: F.aggregate(b, F.struct(F.lit(0).alias("at"), empty.alias("found")), add))
+    found = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.slice(F.array(empty), 1, 0).alias("found")), join,
+                        lambda s: F.flatten(s.found))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
@@ -118,7 +142,12 @@ def _places(docs: DataFrame) -> DataFrame:
     """Add to ``docs`` the spans found by pattern, ``base``, and the long strings that touch none of them, ``free``."""
     text = F.coalesce("text", F.lit(""))
     base = F.array_sort(F.concat(*(_spans(text, rx, group, least, kind) for kind, (rx, group, least) in KINDS.items())))
-    free = F.filter("long", lambda s: ~F.exists("base", lambda b: (b.start < s.end) & (s.start < b.end)))
+    ranges = F.transform(_blocks(F.col("base")), lambda b: F.struct(
+        F.array_min(F.transform(b, lambda s: s.start)).alias("start"), F.array_max(F.transform(b, lambda s: s.end)).alias("end"),
+        b.alias("spans")))
+    meets = lambda a, b: (a.start < b.end) & (b.start < a.end)
+    free = _with(ranges, lambda near: F.filter("long", lambda s: ~F.exists(
+        near, lambda r: F.coalesce(meets(r, s), F.lit(False)) & F.exists(r.spans, lambda b: meets(b, s)))))
     return (docs.withColumn("base", base).withColumn("long", _spans(text, _LONG, 0, 20, RANDOM))
             .withColumn("free", free).drop("long").withColumn("key", F.xxhash64("doc_id", "base", "free")))
 
@@ -152,19 +181,32 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """The rows of ``docs`` with ``mark`` in place of every secret; ``n_chars``, if there, follows the text."""
-    places = _places(docs)
+    """The rows of ``docs`` with ``mark`` in place of every secret; ``n_chars``, if there, follows the text.
+
+    Other columns come back as they are, whatever their names.
+    """
+    places = _places(docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")))
     added = _random_places(places.select("key", "free").where("size(free) > 0").checkpoint()).checkpoint()
 
-    def cover(state: Column, s: Column) -> Column:
-        before = F.substring(F.col("text"), state.at + 1, s.start - state.at)
-        text = F.when(s.start >= state.at, F.concat(state.text, before, F.lit(mark))).otherwise(state.text)
-        return F.struct(F.greatest(state.at, s.end).alias("at"), text.alias("text"))
-    clean = F.aggregate(_all_spans(), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cover,
-                        lambda s: F.concat(s.text, F.substring(F.col("text"), s.at + 1, F.length("text"))))
+    def cover(state: Column, b: Column) -> Column:
+        """Add the text up to the end of a block of spans, cut out first as finding a place in a text takes its length."""
+        to = F.greatest(state["at"], F.array_max(F.transform(b, lambda s: s.end)))
+
+        def one(piece: Column, done: Column, s: Column) -> Column:
+            start = s.start - state["at"]
+            before = F.substring(piece, done["at"] + 1, start - done["at"])
+            text = F.when(start >= done["at"], F.concat(done.text, before, F.lit(mark))).otherwise(done.text)
+            return F.struct(F.greatest(done["at"], s.end - state["at"]).alias("at"), text.alias("text"))
+        covered = _with(F.substring(F.col("text"), state["at"] + 1, to - state["at"]), lambda piece: F.aggregate(
+            b, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda done, s: one(piece, done, s), lambda done: done.text))
+        return F.struct(to.alias("at"), F.array_append(state.parts, covered).alias("parts"))
+    clean = _with(_all_spans(), lambda spans: F.aggregate(
+        _blocks(spans), F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), cover,
+        lambda s: F.concat(F.array_join(s.parts, ""), F.substring(F.col("text"), s["at"] + 1, F.length("text")))))
     rows = places.join(measured(added), "key", "left").withColumn(
         "text", F.when(F.size(_all_spans()) > 0, clean).otherwise(F.col("text")))
+    given = {c: F.col("row")[c] if c != "text" else F.col("text") for c in docs.columns}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        rows = rows.withColumn("n_chars", F.when(F.size(_all_spans()) > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return rows.select(docs.columns)
+        given["n_chars"] = F.when(F.size(_all_spans()) > 0, F.length("text").cast(kind)).otherwise(given["n_chars"])
+    return rows.select(*(given[c].alias(c) for c in docs.columns))

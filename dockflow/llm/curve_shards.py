@@ -8,6 +8,8 @@ column, which readers can skip by their statistics.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -41,20 +43,30 @@ def curve_place(cell: tuple[int, ...], bits: int) -> int:
     return place
 
 
-def _sortable(docs: DataFrame, name: str) -> Column:
-    """A number in the order of the column; for strings, of their first seven bytes."""
-    if isinstance(docs.schema[name].dataType, StringType):
-        return F.conv(F.substring(F.rpad(F.hex(F.encode(name, "UTF-8")), 14, "0"), 1, 14), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_bounds(docs: DataFrame, name: str, cuts: list[float]) -> list[str]:
+    """The quantiles ``cuts`` of a string column, by the whole strings; few rows reach the driver."""
+    # Equal strings are spread by a number of their own, so that a frequent one is no task of its own.
+    rows = docs.where(F.col(name).isNotNull()).select(F.col(name).alias("value"), F.monotonically_increasing_id().alias("number"))
+    n = rows.count()
+    if n == 0:
+        return []
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = dense_number(rows, ["value", "number"], -1, "rank", parts)
+    at = {max(0, math.ceil(c * n) - 1) for c in cuts}
+    return [r.value for r in ranked.where(F.col("rank").isin(at)).select("value").distinct().collect()]
 
 
 def curve_column(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
     """Each row's place on the curve through the quantile bins of ``dimensions``; nulls are in the first bin."""
     cuts = [k / 2**bits for k in range(1, 2**bits)]
-    bounds = docs.agg(*(F.percentile_approx(_sortable(docs, d), cuts, 1000).alias(d) for d in dimensions)).first()
+    texts = [d for d in dimensions if isinstance(docs.schema[d].dataType, StringType)]
+    bounds = {d: _text_bounds(docs, d, cuts) for d in texts}
+    if numbers := [d for d in dimensions if d not in texts]:
+        bounds |= docs.agg(*(F.percentile_approx(F.col(d).cast("double"), cuts, 1000).alias(d) for d in numbers)).first().asDict()
     cell = F.lit(0)
     for d in dimensions:
-        over = [F.when(_sortable(docs, d) > b, 1).otherwise(0) for b in sorted(set(bounds[d] or []))]
+        value = F.col(d) if d in texts else F.col(d).cast("double")
+        over = [F.when(value > b, 1).otherwise(0) for b in sorted(set(bounds[d] or []))]
         cell = cell * 2**bits + sum(over, F.lit(0))
     side, n = 2**bits - 1, len(dimensions)
     places = (curve_place(tuple(c >> bits * (n - 1 - k) & side for k in range(n)), bits) for c in range(2 ** (bits * n)))

@@ -55,14 +55,24 @@ def _letters(text: str) -> np.ndarray:
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 1- to 3-grams of a text and their counts; long texts are counted window by window."""
-    found, counts = [], []
-    for at in range(0, len(text), _WINDOW):
-        c = _letters(text[at:at + _WINDOW])
-        pairs, triples = c[:-1] << 21 | c[1:], c[:-2] << 42 | c[1:-1] << 21 | c[2:]
-        g, n = np.unique(np.concatenate((c[c != 32], pairs, triples)), return_counts=True)
+    """The distinct 1- to 3-grams of a text and their counts.
+
+    Long texts are counted in windows that end at a blank, each with the last two characters
+    before it, so the counts are those of the whole text.
+    """
+    found, counts, at, last = [], [], 0, np.zeros(0, np.int64)
+    while at < len(text):
+        end = at + _WINDOW
+        if end < len(text):
+            end = text.rfind(" ", at, end) + 1 or text.find(" ", end) + 1 or len(text)
+        new = _letters(text[at:end])[min(1, len(last)):]
+        c = np.concatenate((last, new))
+        ones, p = new[new != 32], c[max(0, len(last) - 1):]
+        pairs, triples = p[:-1] << 21 | p[1:], c[:-2] << 42 | c[1:-1] << 21 | c[2:]
+        g, n = np.unique(np.concatenate((ones, pairs, triples)), return_counts=True)
         found.append(g)
         counts.append(n)
+        at, last = end, c[-2:]
     if len(found) == 1:
         return found[0], counts[0]
     grams, index = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_inverse=True)

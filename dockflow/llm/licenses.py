@@ -39,12 +39,20 @@ TEMPLATES = {
     "subject to the terms of the mozilla public license v 2 0": "mpl-2",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
+    # Whole grants of permission.
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files the software to deal in the software without restriction including without limitation the rights "
+    "to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to "
+    "whom the software is furnished to do so subject to the following conditions the above copyright notice and this "
+    "permission notice shall be included in all copies or substantial portions of the software": "mit",
 }
 # Without these, a notice is that of another licence or version, or (without "released") none at all.
 NAMES = frozenset("mit apache gnu mozilla creative commons attribution cc by nc 2 3 released".split())
 CONTAINMENT = 0.8
-# Blocks of 64 words start every 32, so a passage of up to 33 words lies whole in one.
-BLOCK, STEP = 64, 32
+# Blocks start every so many words, or more where a template is longer, and are twice as long.
+STEP = 32
 
 
 class Templates:
@@ -62,16 +70,18 @@ class Templates:
             names = {self.rank[w.encode()] for w in NAMES.intersection(text.split())}
             self.sets.append((label, frozenset(ranks), need, names, passage_length(text)))
         self.first = {words[r] for r in self.starts}
+        # A passage of up to one word more than a step lies whole in a block of two steps.
+        self.step = max(STEP, *(length - 1 for *_, length in self.sets))
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
         """Labels of the templates that some block of ``words`` contains well enough, and the best share of each."""
         blocks = set()
         for k, word in enumerate(words):
             if word in self.first:
-                blocks.update(b for b in (k // STEP - 1, k // STEP) if b >= 0)
+                blocks.update(b for b in (k // self.step - 1, k // self.step) if b >= 0)
         found: dict[str, float] = {}
         for b in blocks:
-            block = [self.rank.get(w) for w in words[b * STEP:b * STEP + BLOCK]]
+            block = [self.rank.get(w) for w in words[b * self.step:(b + 2) * self.step]]
             common, seen = sorted(set(block) - {None}), set()
             for k, rank in enumerate(common):
                 for number in self.starts.get(rank, ()):
@@ -94,9 +104,18 @@ def passage_length(template: str) -> int:
 
 def _best_passage(block: list[int | None], ranks: frozenset[int], names: set[int], length: int) -> int:
     """The most of ``ranks`` in any ``length`` words of a block that hold all ``names``."""
-    places = [(k, r) for k, r in enumerate(block) if r in ranks]
-    passages = ({r for k, r in places[at:] if k < start + length} for at, (start, _) in enumerate(places))
-    return max((len(p) for p in passages if names <= p), default=0)
+    places, held, best, first = [(k, r) for k, r in enumerate(block) if r in ranks], Counter(), 0, 0
+    for end, rank in places:
+        held[rank] += 1
+        while places[first][0] <= end - length:
+            gone = places[first][1]
+            held[gone] -= 1
+            if not held[gone]:
+                del held[gone]
+            first += 1
+        if len(held) > best and names <= held.keys():
+            best = len(held)
+    return best
 
 
 def _occurrences(text: bytes, phrase: bytes) -> list[int]:

@@ -45,8 +45,11 @@ def features(texts: list[bytes | None]) -> list[np.ndarray]:
 
 
 def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 200, rate: float = 0.05, penalty: float = 1e-3) -> Model:
-    """Fit weights and thresholds by gradient steps on all rows; features of under 0.2 % of the rows stay at 0."""
-    levels = int(grades.max())
+    """Fit weights and thresholds by gradient steps on all rows; features of under 0.2 % of the rows stay at 0.
+
+    There is always a grade 1: where all rows have grade 0, hardly any text gets it.
+    """
+    levels = max(1, int(grades.max()))
     row, feature = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
     often = np.bincount(feature, minlength=2 * BUCKETS) >= max(2, 0.002 * len(rows))
     row, feature = row[often[feature]], feature[often[feature]]

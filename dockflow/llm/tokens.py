@@ -77,6 +77,11 @@ class WordTokenizer:
             return b"".join(map(known.__getitem__, words))
 
 
+def largest_id(vocabulary: str) -> int:
+    """The largest token id of a vocabulary in JSON."""
+    return max(_model(vocabulary).get_vocab().values())
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """The vocabulary file's text, some megabytes, which travels to the workers with the functions that use it."""
     return spark.read.text(path, wholetext=True).first()[0]

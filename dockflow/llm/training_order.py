@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dockflow.session import scratch_path
 from dockflow.llm.texts import text_batches, text_bytes
-from dockflow.llm.tokens import WordTokenizer, read_vocabulary
+from dockflow.llm.tokens import WordTokenizer, largest_id, read_vocabulary
 
 LENGTH, PER_SHARD, KEY = 1024, 16384, 20_260_301
 # The vocabulary's own end mark; it also fills the last record of a document.
@@ -80,11 +80,15 @@ def ordered_records(docs: DataFrame, vocabulary_path: str, length: int = LENGTH,
     Returns ``doc_id``, ``piece`` (from 0), ``n_tokens`` (the rest is filled with end marks),
     ``place`` in the global order, ``shard``, ``byte_offset`` in the shard and the ``record``.
     The order depends on the key and on where the records lie; a stored result never changes.
-    A null or empty text is one record with just the end mark.
+    A null or empty text is one record with just the end mark.  A vocabulary with larger ids
+    than 16 bits hold is refused.
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
-    run = partial(_records, read_vocabulary(spark, vocabulary_path), length, END_OF_TEXT)
+    vocabulary = read_vocabulary(spark, vocabulary_path)
+    if largest_id(vocabulary) >= 1 << 16:
+        raise ValueError(f"token ids of {vocabulary_path} do not fit 16-bit records")
+    run = partial(_records, vocabulary, length, END_OF_TEXT)
     path = scratch_path(spark, "records")
     (docs.select("doc_id", "text")
      .mapInArrow(run, f"doc_id {kind}, piece int, n_tokens int, part int, number long, record binary")
