@@ -12,6 +12,8 @@ from dockflow.operators import nearest as N
 from dockflow.operators import rebalancing as R
 from dockflow.operators import snapshots as S
 from dockflow.operators import stations as ST
+from dockflow.operators import summaries as SU
+from dockflow.session import scratch_path
 from dockflow.sources import read_table
 from dockflow.sources.log import ingest_landed, publish_log
 
@@ -241,3 +243,16 @@ def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each map look-up, the nearest free bike and the nearest free dock at that moment."""
     return N.nearest_available(read_table(spark, data_dir, "map_lookups"), feed(spark, data_dir))
+
+
+def store_daily_summaries(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Add each network's daily summaries of the whole log to the table at ``path``."""
+    readings = feed_readings(spark, data_dir, ["contract_name", "name", "available_bikes"])
+    SU.daily_summaries(readings).write.mode("append").parquet(path)
+
+
+def date_range_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations and typical bike numbers of each network for every range of days, from stored daily summaries."""
+    path = scratch_path(spark, "daily-summaries")
+    store_daily_summaries(spark, data_dir, path)
+    return SU.all_ranges(spark.read.parquet(path))
