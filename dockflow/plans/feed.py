@@ -235,6 +235,11 @@ def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.unmet_demand(feed_readings(spark, data_dir, ["contract_name", "number", "available_bikes", "available_bike_stands"]))
 
 
+def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per network and hour, the bikes docked, the size of the fleet and how many of its bikes are in use."""
+    return H.fleet_in_use(feed_readings(spark, data_dir, ["contract_name", "number", "available_bikes"]))
+
+
 def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stations will run empty or full next hour, and the bikes to move between them."""
     return R.rebalancing_need(A.station_hours(feed_readings(spark, data_dir, A.ACTIVITY_FIELDS), carry_over=True))

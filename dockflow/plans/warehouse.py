@@ -22,6 +22,7 @@ from dockflow.operators import integrity as I
 from dockflow.operators import snapshots as S
 from dockflow.operators import models as M
 from dockflow.operators import repair as R
+from dockflow.operators import traffic as TR
 from dockflow.plans.feed import feed, feed_readings, hourly_activity
 from dockflow.schemas import FACT_WIDTHS
 from dockflow.sources import read_table
@@ -90,6 +91,11 @@ def warehouse_repair(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     return spark.read.parquet(f"{root}/facts")
 
 
+def warehouse_activity_report(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Traffic of the repaired warehouse, stored below ``root``, with subtotals by place and time."""
+    return TR.activity_report(warehouse_repair(spark, data_dir, root), read_table(spark, data_dir, "wh_contracts"))
+
+
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean flows per stored station, weekday and hour."""
     return I.hour_of_week_profile(read_table(spark, data_dir, "wh_facts"))

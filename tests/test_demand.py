@@ -80,6 +80,29 @@ def test_unmet_demand(spark, log):
         assert taken == pytest.approx(want[k][-1], abs=1e-6) and returned == pytest.approx(want[k][1], abs=1e-6)
 
 
+def test_fleet_in_use(spark, log):
+    d, rows = log
+    networks, want = defaultdict(list), {}
+    for (contract, _), s in series([r for r in rows if r["available_bikes"] is not None]).items():
+        networks[contract] += [(a["timestamp"].timestamp(), b["timestamp"].timestamp(), a["available_bikes"]) for a, b in zip(s, s[1:])]
+    for contract, held in networks.items():
+        edges = {t for a, b, _ in held for t in (a, b)}
+        edges |= set(range(int(min(edges, default=0) // 3600 + 1) * 3600, int(max(edges, default=0)) + 1, 3600))
+        edges, hours = sorted(edges), defaultdict(list)
+        for start, end in zip(edges, edges[1:]):
+            docked = [n for a, b, n in held if a <= start and end <= b]
+            if docked:
+                hours[int(start // 3600 * 3600)].append((sum(docked), end - start))
+        for hour, parts in hours.items():
+            fleet = max(n for h, ps in hours.items() if hour - 23 * 3600 <= h <= hour for n, _ in ps)
+            mean = sum(n * t for n, t in parts) / sum(t for _, t in parts)
+            want[contract, hour] = (max(n for n, _ in parts), mean, fleet, fleet - mean)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in feed.fleet_in_use(spark, d).collect()}
+    assert want and got.keys() == want.keys()
+    for k, values in got.items():
+        assert values == pytest.approx(want[k], abs=1e-3)
+
+
 def test_rebalancing_moves(spark, log):
     d, rows = log
     activity, last = brute.hourly_activity(rows, carry_over=True), {}
@@ -172,3 +195,19 @@ def test_warehouse_repair(spark, log, scratch):
         assert rows_of(getattr(again, name)) == rows_of(stored[name])
     assert stored["facts"].join(stored["dates"], "date_id", "left_anti").isEmpty()
     assert stored["facts"].join(stored["stations"], "station_id", "left_anti").isEmpty()
+
+
+def test_activity_report(spark, log, scratch):
+    d, _ = log
+    got = W.warehouse_activity_report(spark, d, scratch)
+    country = {c["cont_name"]: c["country_code"] and c["country_code"].strip().upper() for c in brute.table(d, "wh_contracts")}
+    groups = defaultdict(list)
+    for f in spark.read.parquet(f"{scratch}/facts").collect():
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=f.date_id)).date()
+        place = (country.get(f.cont_name), f.cont_name, f.station_id)
+        for n, name in enumerate(["all", "country", "contract", "station"]):
+            for time, period in (("all", None), ("month", day.replace(day=1)), ("day", day)):
+                groups[(name, time, *place[:n], *[None] * (3 - n), period)].append(f)
+    want = [(*k, sum(f.out_bikes or 0 for f in fs), sum(f.in_bikes or 0 for f in fs), len({f.station_id for f in fs}), len(fs))
+            for k, fs in groups.items()]
+    assert want and rows_of(got) == as_counter(want)
