@@ -143,9 +143,10 @@ def contract_filter(df: DataFrame, contract: str, column: str = "contract_name")
 
 # Typed fields whose JSON value must be a number or a boolean.
 _TYPED_FIELDS = ["number", "banking", "bonus", "bike_stands", "available_bike_stands", "available_bikes", "last_update"]
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in _TYPED_FIELDS]
-    + [T.StructField("position", T.StructType([T.StructField("lat", T.StringType()), T.StructField("lng", T.StringType())]))]
+# Variants keep the kind of each value, which tells "1" from 1 and "true" from true.
+_KIND_SCHEMA = T.StructType(
+    [T.StructField(f, T.VariantType()) for f in _TYPED_FIELDS]
+    + [T.StructField("position", T.StructType([T.StructField("lat", T.VariantType()), T.StructField("lng", T.VariantType())]))]
 )
 # Numbers of any size and form pass as doubles, so only a value of another kind is null.
 _TYPED_SCHEMA = T.StructType([
@@ -156,13 +157,10 @@ _TYPED_SCHEMA = T.StructType([
 _STRING_IN_TYPED_FIELD = '"(' + "|".join(_TYPED_FIELDS + ["lat", "lng"]) + r')"\s*:\s*"'
 
 
-def _typed_mismatch(typed: Column, text: Column) -> Column:
-    checks = [text[f].isNotNull() & typed[f].isNull() for f in _TYPED_FIELDS]
-    checks += [text["position"][c].isNotNull() & typed["position"][c].isNull() for c in ("lat", "lng")]
-    bad = checks[0]
-    for c in checks[1:]:
-        bad = bad | c
-    return F.coalesce(bad, F.lit(False))
+def _has_string(record: Column) -> Column:
+    """Whether a typed field of the record itself holds a string."""
+    fields = [record[f] for f in _TYPED_FIELDS] + [record["position"][c] for c in ("lat", "lng")]
+    return F.coalesce(reduce(Column.__or__, [F.coalesce(F.schema_of_variant(f) == "STRING", F.lit(False)) for f in fields]), F.lit(False))
 
 
 def _slow_reason(text: Column, value: Column) -> Column:
@@ -178,8 +176,7 @@ def _slow_reason(text: Column, value: Column) -> Column:
         .when(~DF.is_valid_utf8(value), "invalid_utf8")
         .when(F.exists(arr, lambda e: ~is_object(e)), "bad_element")
         .when(text.rlike(_STRING_IN_TYPED_FIELD)
-              & F.exists(arr, lambda e: is_object(e) & _typed_mismatch(
-                  DF.json_record_parse(e, _TYPED_SCHEMA), F.from_json(e, _TEXT_SCHEMA))), "bad_field")
+              & F.exists(arr, lambda e: is_object(e) & _has_string(F.from_json(e, _KIND_SCHEMA))), "bad_field")
     )
 
 
@@ -198,14 +195,12 @@ def quarantine(envelope: DataFrame) -> DataFrame:
     value = F.col("value")
     typed = DF.json_record_parse(DF.whole_json_array(text), T.ArrayType(_TYPED_SCHEMA))
     one_pass = F.ltrim(text).startswith("[") & typed.isNotNull()
-    as_text = F.from_json(text, T.ArrayType(_TEXT_SCHEMA))
     fast = (
         F.when(F.size(typed) == 0, "empty_array")
         .when(~DF.is_valid_utf8(value), "invalid_utf8")
         .when(F.exists(typed, lambda e: e.isNull()), "bad_element")
         .when(text.rlike(_STRING_IN_TYPED_FIELD)
-              & F.exists(F.arrays_zip(typed.alias("t"), as_text.alias("s")),
-                         lambda z: _typed_mismatch(z["t"], z["s"])), "bad_field")
+              & F.exists(F.from_json(text, T.ArrayType(_KIND_SCHEMA)), _has_string), "bad_field")
     )
     reason = F.when(one_pass, fast).otherwise(_slow_reason(text, value))
     # A filter on the reason would evaluate it twice.

@@ -142,11 +142,36 @@ def test_an_array_with_something_after_it_is_none(spark):
 
 
 def test_only_strings_are_bad_fields(spark):
-    # Made-up records: a fraction beside a quoted value of an unknown field, then quoted numbers.
-    bodies = ['[{"available_bikes": 2.5, "x": {"number": "7"}}]', '[{"number": "7"}]', '[{"position": {"lat": "NaN"}}]']
+    # Made-up records: quoted numbers and booleans, then values of other kinds beside a quoted one of an unknown field.
+    other = ', "x": {"number": "7"}}]'
+    bodies = ['[{"available_bikes": 2.5' + other, '[{"number": "7"}]', '[{"position": {"lat": "NaN"}}]', '[{}, {"banking": "true"}]',
+              '[{"available_bikes": true' + other, '[{"number": [1]' + other, '[{"position": "here"' + other, '[{"bonus": null' + other]
     log = spark.createDataFrame([(bytearray(b.encode()), 0, k) for k, b in enumerate(bodies)],
                                 "value binary, partition int, offset long").withColumn("timestamp", F.current_timestamp())
-    assert {r.offset: r.reason for r in S.quarantine(log).collect()} == {1: "bad_field", 2: "bad_field"}
+    assert {r.offset: r.reason for r in S.quarantine(log).collect()} == dict.fromkeys([1, 2, 3], "bad_field")
+
+
+def plain_reason(value):
+    """Why a message is faulty, from Python's own JSON parser."""
+    records = brute.body_array(value)
+    if not records:
+        return "not_array" if records is None else "empty_array"
+    if bytes(value).decode("utf-8", "replace").encode() != bytes(value):
+        return "invalid_utf8"
+    if not all(isinstance(r, dict) for r in records):
+        return "bad_element"
+    typed = ["number", "banking", "bonus", "bike_stands", "available_bike_stands", "available_bikes", "last_update"]
+    places = [r["position"] for r in records if isinstance(r.get("position"), dict)]
+    strings = [r.get(f) for r in records for f in typed] + [p.get(f) for p in places for f in ("lat", "lng")]
+    return "bad_field" if any(isinstance(v, str) for v in strings) else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_quarantine_matches_plain(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    want = [(m["partition"], m["offset"], plain_reason(m["value"])) for m in brute.table(d, "station_feed")]
+    got = rows_of(feed.payload_quarantine(spark, d), ["partition", "offset", "reason"])
+    assert got == as_counter([w for w in want if w[2]]) and got
 
 
 def test_latest_snapshot_far_behind_faulty_messages(spark):
