@@ -10,6 +10,7 @@ from dockflow.operators import activity as A
 from dockflow.operators import history as H
 from dockflow.operators import nearest as N
 from dockflow.operators import rebalancing as R
+from dockflow.operators import shortages as SH
 from dockflow.operators import snapshots as S
 from dockflow.operators import stations as ST
 from dockflow.operators import summaries as SU
@@ -235,6 +236,12 @@ def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.unmet_demand(feed_readings(spark, data_dir, ["contract_name", "number", "available_bikes", "available_bike_stands"]))
 
 
+def nearby_shortages(spark: SparkSession, data_dir: str, radius_m: float = 250.0) -> DataFrame:
+    """Seconds per station and day without a bike, or a free dock, at the station or within walking distance."""
+    fields = ["contract_name", "number", "available_bikes", "available_bike_stands", "status", "lat", "lng"]
+    return SH.nearby_shortages(feed_readings(spark, data_dir, fields), radius_m)
+
+
 def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per network and hour, the bikes docked, the size of the fleet and how many of its bikes are in use."""
     return H.fleet_in_use(feed_readings(spark, data_dir, ["contract_name", "number", "available_bikes"]))

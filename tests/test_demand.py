@@ -103,6 +103,37 @@ def test_fleet_in_use(spark, log):
         assert values == pytest.approx(want[k], abs=1e-3)
 
 
+@pytest.mark.parametrize("radius", [250.0, 1500.0])
+def test_nearby_shortages(spark, log, radius):
+    d, rows = log
+    held, place, want = defaultdict(dict), {}, {}
+    for (contract, number), s in series(rows).items():
+        held[contract][number] = [(a["timestamp"].timestamp(), b["timestamp"].timestamp(), a) for a, b in zip(s, s[1:]) if a["timestamp"] < b["timestamp"]]
+        place[contract, number] = next(((r["lat"], r["lng"]) for r in reversed(s) if None not in (r["lat"], r["lng"])), None)
+    for contract, stations in held.items():
+        edges = {t for spans in stations.values() for a, b, _ in spans for t in (a, b)}
+        edges = sorted(edges | {t // 86400 * 86400 for t in edges})
+        state = {n: {} for n in stations}
+        for n, spans in stations.items():
+            for a, b, r in spans:
+                state[n].update((t, r) for t in edges if a <= t < b)
+        for n in stations:
+            here = place[contract, n]
+            near = [m for m in stations if m != n and here and place[contract, m] and brute.haversine(*here, *place[contract, m]) <= radius]
+            for start, end in zip(edges, edges[1:]):
+                if start in state[n]:
+                    r, row = state[n][start], want.setdefault((contract, n, dt.date(1970, 1, 1) + dt.timedelta(start // 86400)), [0.0] * 3)
+                    row[0] += end - start
+                    for k, c in enumerate(("available_bikes", "available_bike_stands"), 1):
+                        others = [state[m][start] for m in near if start in state[m]]
+                        if (r["status"] == "CLOSED" or r[c] == 0) and not any((o[c] or 0) > 0 and o["status"] != "CLOSED" for o in others):
+                            row[k] += end - start
+    got = {tuple(r[:3]): list(r[3:]) for r in feed.nearby_shortages(spark, d, radius).collect()}
+    assert got.keys() == want.keys() and any(w[1] for w in want.values())
+    for k, values in got.items():
+        assert values == pytest.approx(want[k], abs=1e-3)
+
+
 def test_rebalancing_moves(spark, log):
     d, rows = log
     activity, last = brute.hourly_activity(rows, carry_over=True), {}
