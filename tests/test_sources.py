@@ -2,10 +2,32 @@ import os
 
 import pyarrow.parquet as pq
 
-from dockflow.sources.log import ENVELOPE_COLUMNS, ingest_landed, landed_file_name, publish_log, scan_log_range
+import pytest
+
+from dockflow.plans import feed
+from dockflow.sources.log import (BATCH_SETTING, ENVELOPE_COLUMNS, ingest_landed, landed_file_name, publish_log, read_log,
+                                  scan_log_range, stream_log)
 from tests.helpers import rows_of
 
 
+@pytest.mark.parametrize("read", [
+    lambda spark, d: feed.feed(spark, d),
+    lambda spark, d: read_log(spark, f"{d}/station_feed.parquet"),
+    lambda spark, d: stream_log(spark, f"{d}/station_feed.parquet"),
+])
+def test_few_long_messages_are_decoded_at_a_time(spark, small_dir, read):
+    spark.conf.unset(BATCH_SETTING)
+    read(spark, small_dir)
+    assert int(spark.conf.get(BATCH_SETTING)) * 250_000 < 10_000_000
+
+
+def test_smaller_batches_of_the_session_are_kept(spark, small_dir):
+    spark.conf.set(BATCH_SETTING, 5)
+    feed.feed(spark, small_dir)
+    assert spark.conf.get(BATCH_SETTING) == "5"
+    spark.conf.unset(BATCH_SETTING)
+
+
 def test_publish_log_twice_keeps_each_position_once(spark, small_dir, tmp_path):
     msgs = spark.read.parquet(f"{small_dir}/station_feed.parquet")
     path = str(tmp_path / "log")
