@@ -181,3 +181,9 @@ def test_latest_snapshot_far_behind_faulty_messages(spark):
                                 "value binary, partition int, offset long, t long").withColumn(
         "timestamp", F.timestamp_seconds("t")).drop("t")
     assert [(r.partition, r.offset) for r in S.latest_snapshot(log).collect()] == [(0, 1)]
+
+
+def test_each_body_is_decoded_once(spark, small_dir):
+    r = S.readings(spark.read.parquet(f"{small_dir}/station_feed.parquet"), ["name"])
+    plan = r._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("makeValid") == 1
