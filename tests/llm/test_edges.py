@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.llm import credentials, curve_shards, language, licenses, ratings, training_order
+from dockflow.llm.graphs import CLEANUP_SETTING, stored
 
 
 def test_long_templates_match_wherever_they_stand(spark):
@@ -68,3 +69,17 @@ def test_many_secrets_in_one_text(spark):
     places = [(m.start(), m.end()) for m in re.finditer(r"token=\w+", text)]
     assert row.spans == ",".join(f"assign:{a}:{b}" for a, b in places)
     assert clean.text == re.sub(r"token=\w+", "[SECRET]", text)
+
+
+def test_shuffle_files_go_as_soon_as_a_step_is_stored(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        found = disk.getAllFiles()
+        return {name for k in range(found.size()) if (name := found.apply(k).getName()).startswith("shuffle_")}
+
+    before = files()
+    step = stored(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    assert not files() - before
+    assert step.count() == 10
+    assert spark.conf.get(CLEANUP_SETTING) == "false"
