@@ -41,8 +41,10 @@ def whole_json_array(text) -> Column:
     inner bracket may be the closing one are parsed once more, as the one element of an array.
     """
     t = _col(text)
+    # Most texts have one such bracket, at their end, and finding it takes a third of the patterns' time.
+    only = F.octet_length(F.substring_index(t, "]", 1)) + 1 == F.octet_length(F.rtrim(t))
     alone = F.size(F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>")) == 1
-    return F.when(t.rlike(r"\]\s*$") & (~t.rlike(_MORE_AFTER_ARRAY) | alone), t)
+    return F.when(only | (t.rlike(r"\]\s*$") & (~t.rlike(_MORE_AFTER_ARRAY) | alone)), t)
 
 
 def json_array_split(text) -> Column:

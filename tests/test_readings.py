@@ -4,6 +4,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow import functions as DF
 from dockflow.operators import snapshots as S
 from dockflow.plans import feed
 from dockflow.schemas import ENVELOPE, READING_COLUMNS
@@ -187,3 +188,11 @@ def test_each_body_is_decoded_once(spark, small_dir):
     r = S.readings(spark.read.parquet(f"{small_dir}/station_feed.parquet"), ["name"])
     plan = r._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("makeValid") == 1
+
+
+@pytest.mark.parametrize("text, whole", [
+    ("[1]", True), ("[1]  ", True), ("[1]\n", True), ('["]"]', True), ("[[1], [2]] ", True), ("]", True),
+    ("[1] x", False), ("[1] [2]", False), ("[1", False), ("", False), (None, False)])
+def test_texts_that_end_with_their_array(spark, text, whole):
+    row = spark.createDataFrame([(text,)], "text string").select(DF.whole_json_array("text").alias("t")).first()
+    assert row.t == (text if whole else None)
